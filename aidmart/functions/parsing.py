@@ -53,7 +53,7 @@ def parse_date(raw: Column) -> Column:
     all give NULL.
     """
     shaped = raw.rlike(DATE_PATTERN) & ~raw.startswith("0000")
-    return F.when(shaped, F.try_to_date(raw, F.lit("yyyy-M-d")))
+    return F.when(shaped, F.try_to_date(raw, "yyyy-M-d"))
 
 
 def parse_flag(raw: Column) -> Column:

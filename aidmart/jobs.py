@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aidmart.plans import reports
-from aidmart.sources.tables import read_table
+from pyspark.sql import functions as F
+
+from aidmart.plans import derive, quality, reports
+from aidmart.session import scratch_dir
+from aidmart.sources.tables import FEEDS, read_table
 
 
 def location_aid_ranking(spark: SparkSession, tables_dir: str, year: int = 2024) -> DataFrame:
@@ -57,3 +60,100 @@ def total_aid_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def country_location_ranking(spark: SparkSession, tables_dir: str, year: int = 2024) -> DataFrame:
     return reports.country_location_ranking(read_table(spark, tables_dir, "aid_distributions"), read_table(spark, tables_dir, "camps"), year)
+
+
+def aid_date_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return derive.aid_date_keys(read_table(spark, tables_dir, "aid_distributions"))
+
+
+def distribution_business_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return derive.distribution_business_ids(read_table(spark, tables_dir, "aid_distributions"))
+
+
+def beneficiary_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return derive.beneficiary_age(read_table(spark, tables_dir, "beneficiaries"))
+
+
+def standard_aid_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return derive.standard_aid_cost(read_table(spark, tables_dir, "aid_distributions"))
+
+
+def delivery_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return derive.delivery_delays(read_table(spark, tables_dir, "aid_distributions"))
+
+
+def funding_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return derive.funding_measures(read_table(spark, tables_dir, "funding_records"))
+
+
+def health_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return derive.health_indicators(read_table(spark, tables_dir, "health_visits"))
+
+
+def _audited_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {name: quality.AUDITS[name](read_table(spark, tables_dir, name)) for name in FEEDS}
+
+
+def normalize_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.normalize_numbers(read_table(spark, tables_dir, "delivery_reports"))
+
+
+def normalize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.normalize_dates(read_table(spark, tables_dir, "delivery_reports"))
+
+
+def audit_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    audited = quality.audit_deliveries(read_table(spark, tables_dir, "delivery_reports"))
+    return audited.select("source_file", "line_no", "distribution_id", "data_quality_flag", "quality_issue_codes", "issue_count")
+
+
+def audit_beneficiaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    audited = quality.audit_beneficiaries(read_table(spark, tables_dir, "beneficiary_updates"))
+    return audited.select("source_file", "line_no", "beneficiary_id", "validation_flag", "validation_codes", "issue_count")
+
+
+def audit_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    audited = quality.audit_funding(read_table(spark, tables_dir, "funding_reports"))
+    return audited.select("source_file", "line_no", "funding_id", "validation_flag", "validation_codes", "issue_count")
+
+
+def issue_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    log = quality.issue_log(_audited_feeds(spark, tables_dir), with_detail=False)
+    return log.select("table_name", "source_file", "line_no", "position", "row_id", "issue_type", "code")
+
+
+def issue_detail_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    log = quality.issue_log(_audited_feeds(spark, tables_dir))
+    return log.select("table_name", "source_file", "line_no", "position", "detail")
+
+
+def issue_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.issue_breakdown(quality.issue_log(_audited_feeds(spark, tables_dir), with_detail=False))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.quality_scores(_audited_feeds(spark, tables_dir))
+
+
+def issue_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.issue_samples(quality.issue_log(_audited_feeds(spark, tables_dir)))
+
+
+def duplicate_delivery_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_delivery_ids(read_table(spark, tables_dir, "delivery_reports"))
+
+
+def first_report_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.first_report_per_id(read_table(spark, tables_dir, "delivery_reports")).select(
+        "distribution_id", "source_file", "line_no"
+    )
+
+
+def quarantine_split(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write loadable and quarantined delivery lines to two tables, then list each line's destination."""
+    out_dir = out_dir or scratch_dir(spark, "quarantine_split")
+    audited = quality.audit_deliveries(read_table(spark, tables_dir, "delivery_reports"))
+    load_path, quarantine_path = quality.write_quarantine_split(audited, out_dir)
+    loaded = spark.read.parquet(load_path).withColumn("destination", F.lit("load"))
+    held = spark.read.parquet(quarantine_path).withColumn("destination", F.lit("quarantine"))
+    return loaded.unionByName(held).select("source_file", "line_no", "destination", "quality_issue_codes")
