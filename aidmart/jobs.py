@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from aidmart.plans import derive, quality, reports
+from aidmart.plans import derive, history, quality, reports
 from aidmart.session import scratch_dir
 from aidmart.sources.tables import FEEDS, read_table
 
@@ -157,3 +157,34 @@ def quarantine_split(spark: SparkSession, tables_dir: str, out_dir: str | None =
     loaded = spark.read.parquet(load_path).withColumn("destination", F.lit("load"))
     held = spark.read.parquet(quarantine_path).withColumn("destination", F.lit("quarantine"))
     return loaded.unionByName(held).select("source_file", "line_no", "destination", "quality_issue_codes")
+
+
+def current_beneficiaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.current_beneficiaries(read_table(spark, tables_dir, "beneficiaries"))
+
+
+def beneficiary_history_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.beneficiary_history_checks(read_table(spark, tables_dir, "beneficiaries"))
+
+
+def aid_with_beneficiary_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.aid_with_beneficiary_version(read_table(spark, tables_dir, "aid_distributions"), read_table(spark, tables_dir, "beneficiaries"))
+
+
+def health_with_beneficiary_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.health_with_beneficiary_version(read_table(spark, tables_dir, "health_visits"), read_table(spark, tables_dir, "beneficiaries"))
+
+
+def beneficiary_initial_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.beneficiary_initial_versions(read_table(spark, tables_dir, "beneficiary_updates"))
+
+
+def beneficiary_history_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge clean beneficiary updates into the versioned table and write the result as a new snapshot."""
+    out_dir = out_dir or scratch_dir(spark, "beneficiary_history_merge")
+    merged = history.beneficiary_history_merge(read_table(spark, tables_dir, "beneficiaries"), read_table(spark, tables_dir, "beneficiary_updates"))
+    snapshot = history.write_snapshot(merged, out_dir, "beneficiaries")
+    return spark.read.parquet(snapshot).select(
+        "beneficiary_sk", "beneficiary_id", "household_id", "vulnerability_status", "household_size",
+        "program_enrolled", "record_status", "scd_start_date", "scd_end_date", "is_current",
+    )
