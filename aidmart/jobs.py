@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from aidmart.plans import derive, history, quality, reports
+from aidmart.plans import dashboards, derive, history, quality, reports
 from aidmart.session import scratch_dir
-from aidmart.sources.tables import FEEDS, read_table
+from aidmart.sources.tables import FACTS, FEEDS, WAREHOUSE, read_table
 
 
 def location_aid_ranking(spark: SparkSession, tables_dir: str, year: int = 2024) -> DataFrame:
@@ -188,3 +188,68 @@ def beneficiary_history_merge(spark: SparkSession, tables_dir: str, out_dir: str
         "beneficiary_sk", "beneficiary_id", "household_id", "vulnerability_status", "household_size",
         "program_enrolled", "record_status", "scd_start_date", "scd_end_date", "is_current",
     )
+
+
+def data_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.data_freshness({name: read_table(spark, tables_dir, name) for name in FACTS})
+
+
+def executive_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.executive_kpis(
+        read_table(spark, tables_dir, "aid_distributions"),
+        read_table(spark, tables_dir, "beneficiaries"),
+        read_table(spark, tables_dir, "funding_records"),
+    )
+
+
+def delivery_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.delivery_timeline(read_table(spark, tables_dir, "aid_distributions"))
+
+
+def regional_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.regional_performance(read_table(spark, tables_dir, "aid_distributions"), read_table(spark, tables_dir, "camps"))
+
+
+def delivery_bottlenecks(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    return dashboards.delivery_bottlenecks(read_table(spark, tables_dir, "aid_distributions"), read_table(spark, tables_dir, "camps"), k)
+
+
+def food_security_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.food_security_metrics(
+        read_table(spark, tables_dir, "aid_distributions"),
+        read_table(spark, tables_dir, "health_visits"),
+        read_table(spark, tables_dir, "camps"),
+    )
+
+
+def program_success_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.program_success_rates(read_table(spark, tables_dir, "aid_distributions"), read_table(spark, tables_dir, "aid_programs"))
+
+
+def delay_alerts(spark: SparkSession, tables_dir: str, threshold: int = 3) -> DataFrame:
+    return dashboards.delay_alerts(
+        read_table(spark, tables_dir, "aid_distributions"),
+        read_table(spark, tables_dir, "camps"),
+        read_table(spark, tables_dir, "aid_programs"),
+        threshold,
+    )
+
+
+def budget_overrun_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.budget_overrun_alerts(read_table(spark, tables_dir, "aid_distributions"), read_table(spark, tables_dir, "aid_programs"))
+
+
+def grant_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.grant_utilisation(read_table(spark, tables_dir, "funding_records"))
+
+
+def approx_camp_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.approx_camp_reach(read_table(spark, tables_dir, "aid_distributions"))
+
+
+def approx_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.approx_delay_quantiles(read_table(spark, tables_dir, "aid_distributions"), read_table(spark, tables_dir, "camps"))
+
+
+def missing_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.missing_value_profile({name: read_table(spark, tables_dir, name) for name in WAREHOUSE + FEEDS})
