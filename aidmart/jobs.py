@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from aidmart.plans import dashboards, derive, history, quality, reports
+from aidmart.plans import checks, dashboards, derive, history, quality, reports
 from aidmart.session import scratch_dir
 from aidmart.sources.tables import FACTS, FEEDS, WAREHOUSE, read_table
 
@@ -253,3 +253,31 @@ def approx_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboards.missing_value_profile({name: read_table(spark, tables_dir, name) for name in WAREHOUSE + FEEDS})
+
+
+def _warehouse(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, tables_dir, name) for name in WAREHOUSE}
+
+
+def not_null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.not_null_violations(_warehouse(spark, tables_dir))
+
+
+def duplicate_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.duplicate_key_violations(_warehouse(spark, tables_dir))
+
+
+def orphan_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.orphan_foreign_keys(_warehouse(spark, tables_dir))
+
+
+def type_fit_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.type_fit_violations(_warehouse(spark, tables_dir))
+
+
+def warehouse_checks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run every integrity check, write the results table and return it."""
+    out_dir = out_dir or scratch_dir(spark, "warehouse_checks")
+    path = f"{out_dir}/warehouse_checks"
+    checks.warehouse_checks(spark, _warehouse(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
