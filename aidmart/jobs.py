@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from aidmart.plans import checks, dashboards, derive, history, quality, reports
+from aidmart.plans import checks, dashboards, derive, history, loading, quality, reports
 from aidmart.session import scratch_dir
 from aidmart.sources.tables import FACTS, FEEDS, WAREHOUSE, read_table
 
@@ -281,3 +281,25 @@ def warehouse_checks(spark: SparkSession, tables_dir: str, out_dir: str | None =
     path = f"{out_dir}/warehouse_checks"
     checks.warehouse_checks(spark, _warehouse(spark, tables_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def aid_fact_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load clean delivery report lines into the aid fact (with quarantine and post-load checks) and return the loaded rows."""
+    out_dir = out_dir or scratch_dir(spark, "aid_fact_load")
+    dimensions = {name: read_table(spark, tables_dir, name) for name in ("camps", "aid_programs", "beneficiaries")}
+    result = loading.load_aid_fact(read_table(spark, tables_dir, "delivery_reports"), out_dir, dimensions=dimensions)
+    return spark.read.parquet(result.fact_path).select(
+        "distribution_sk", "distribution_id", "beneficiary_sk", "location_sk", "program_sk", "time_sk", "aid_type",
+        "quantity_distributed", "total_cost_usd", "planned_date", "actual_date", "delay_days", "delivery_status",
+        "beneficiary_confirmed", "data_quality_flag",
+    )
+
+
+def funding_fact_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load clean funding report lines into the funding fact (with quarantine) and return the loaded rows."""
+    out_dir = out_dir or scratch_dir(spark, "funding_fact_load")
+    result = loading.load_funding_fact(read_table(spark, tables_dir, "funding_reports"), out_dir)
+    return spark.read.parquet(result.fact_path).select(
+        "funding_sk", "funding_id", "donor_sk", "program_sk", "location_sk", "pledge_date", "pledged_amount_usd",
+        "received_amount_usd", "utilised_amount_usd", "balance_usd", "utilisation_rate_pct", "fiscal_year", "grant_code", "currency",
+    )

@@ -63,6 +63,7 @@ ROW_KEYS = {"aid_distributions": "distribution_sk", "beneficiaries": "beneficiar
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
+    """Union of the per-table check results (only tables that were passed in are checked)."""
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
@@ -70,6 +71,8 @@ def not_null_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """NULL count of every NOT NULL column, one row per table and column (zero counts included)."""
     frames = []
     for name, columns in NOT_NULL.items():
+        if name not in tables:
+            continue
         wide = tables[name].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
         pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
         frames.append(
@@ -84,6 +87,8 @@ def duplicate_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Key values that occur in two or more rows, per table and key column (NULLs are not reported)."""
     frames = []
     for name, columns in UNIQUE_KEYS.items():
+        if name not in tables:
+            continue
         for column in columns:
             counts = (
                 tables[name].where(F.col(column).isNotNull())
@@ -99,6 +104,8 @@ def orphan_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Fact key values absent from the referenced dimension, with the number of fact rows carrying each."""
     frames = []
     for (fact, column), (dim, dim_column) in FOREIGN_KEYS.items():
+        if fact not in tables or dim not in tables:
+            continue
         per_value = tables[fact].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("fk_value")).agg(
             F.count(F.lit(1)).alias("orphan_rows")
         )
@@ -114,6 +121,8 @@ def type_fit_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Text values longer than their declared length (white space counts), one row per table row and column."""
     frames = []
     for name, limits in MAX_LENGTHS.items():
+        if name not in tables:
+            continue
         df = tables[name]
         checks = F.array(*[
             F.when(F.length(c) > limit, F.struct(F.lit(c).alias("column_name"), F.length(c).alias("length"), F.lit(limit).alias("max_length")))
