@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from aidmart.plans import checks, dashboards, derive, history, loading, quality, reports
+from aidmart.plans import checks, dashboards, derive, history, loading, quality, quality_run, reports
 from aidmart.session import scratch_dir
 from aidmart.sources.tables import FACTS, FEEDS, WAREHOUSE, read_table
 
@@ -303,3 +303,11 @@ def funding_fact_load(spark: SparkSession, tables_dir: str, out_dir: str | None
         "funding_sk", "funding_id", "donor_sk", "program_sk", "location_sk", "pledge_date", "pledged_amount_usd",
         "received_amount_usd", "utilised_amount_usd", "balance_usd", "utilisation_rate_pct", "fiscal_year", "grant_code", "currency",
     )
+
+
+def run_quality(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate the three raw feeds, write annotated copies and the scored report; return one report row per feed."""
+    out_dir = out_dir or scratch_dir(spark, "quality_run")
+    feeds = {name: read_table(spark, tables_dir, name) for name in FEEDS}
+    report = quality_run.run_quality(spark, feeds, out_dir)
+    return report.drop("run_order")
