@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from aidmart.plans import checks, dashboards, derive, history, loading, quality, quality_run, reports
+from aidmart.plans import checks, dashboards, defects, derive, history, loading, quality, quality_run, refresh, reports
 from aidmart.session import scratch_dir
-from aidmart.sources.tables import FACTS, FEEDS, WAREHOUSE, read_table
+from aidmart.sources.tables import FACTS, FEEDS, WAREHOUSE, Warehouse, read_table
 
 
 def location_aid_ranking(spark: SparkSession, tables_dir: str, year: int = 2024) -> DataFrame:
@@ -311,3 +311,14 @@ def run_quality(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     feeds = {name: read_table(spark, tables_dir, name) for name in FEEDS}
     report = quality_run.run_quality(spark, feeds, out_dir)
     return report.drop("run_order")
+
+
+def defect_injection(spark: SparkSession, tables_dir: str, n_bad: int = 500, n_clean: int = 200, seed: int = 42) -> DataFrame:
+    labelled = defects.inject_defects(read_table(spark, tables_dir, "aid_distributions"), n_bad, n_clean, seed)
+    return labelled.select("distribution_id", "beneficiary_sk", "quantity_distributed", "actual_date", "delivery_status", "injected_issue")
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Recompute and publish every report and dashboard table; return the published manifest."""
+    out_dir = out_dir or scratch_dir(spark, "dashboard_refresh")
+    return refresh.refresh_dashboards(spark, Warehouse.read(spark, tables_dir), out_dir)
