@@ -145,10 +145,15 @@ def delivery_repeat_key(df: DataFrame) -> Column:
     return raw_text(F.col("distribution_id"))
 
 
+def annotate_deliveries(marked: DataFrame, now: dt.datetime | None = None, max_date: dt.date = MAX_VALID_DATE) -> DataFrame:
+    """Apply the delivery rules to lines that already carry ``is_repeat`` (however it was found)."""
+    return _annotate(marked, delivery_rules(max_date), DELIVERIES, now).drop("_key", "is_repeat")
+
+
 def audit_deliveries(lines: DataFrame, now: dt.datetime | None = None, max_date: dt.date = MAX_VALID_DATE) -> DataFrame:
     """Annotate every delivery report line with its issue codes, flag (0/1) and count."""
     marked = mark_repeats(lines, delivery_repeat_key(lines), file_order(DELIVERIES.arrival_column))
-    return _annotate(marked, delivery_rules(max_date), DELIVERIES, now).drop("_key", "is_repeat")
+    return annotate_deliveries(marked, now, max_date)
 
 
 def beneficiary_rules() -> list[tuple[str, Column]]:
