@@ -6,7 +6,7 @@ text is a usable number or date; they never raise, so one bad cell cannot fail a
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidmart.functions.text import raw_text, strip_ws
@@ -65,3 +65,31 @@ def parse_key(raw: Column) -> Column:
     """A surrogate key written as trimmed ASCII digits, as bigint; NULL otherwise."""
     text = strip_ws(raw)
     return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint"))
+
+
+def with_parsed_numbers(df: DataFrame, fields: dict[str, str], prefix: str = "_p_") -> DataFrame:
+    """Add ``<prefix><name>_val`` and ``<prefix><name>_err`` for each raw column, as :func:`parse_number` would.
+
+    Each field is parsed once, in its own projection, so rules and messages that
+    read the value several times reuse it instead of repeating the whole parse
+    (which keeps the generated code small).
+    """
+    text = {n: F.col(f"{prefix}{n}_txt") for n in fields}
+    df = df.withColumns({f"{prefix}{n}_txt": number_text(F.col(c)) for n, c in fields.items()})
+    df = df.withColumns({f"{prefix}{n}_num": F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double")) for n, t in text.items()})
+    parts = {}
+    for n in fields:
+        num = F.col(f"{prefix}{n}_num")
+        error = (
+            F.when(num.isNull() | (F.abs(num) == F.lit(float("inf"))), F.lit(NON_NUMERIC))
+            .when(num < 0, F.lit(NEGATIVE_VALUE))
+            .otherwise(F.lit(None).cast("string"))
+        )
+        parts[f"{prefix}{n}_err"] = error
+        parts[f"{prefix}{n}_val"] = F.when(error.isNull(), F.when(num == 0, F.lit(0.0)).otherwise(num))
+    return df.withColumns(parts).drop(*[f"{prefix}{n}_txt" for n in fields], *[f"{prefix}{n}_num" for n in fields])
+
+
+def with_parsed_dates(df: DataFrame, fields: dict[str, str], prefix: str = "_p_") -> DataFrame:
+    """Add ``<prefix><name>`` holding :func:`parse_date` of each raw column, parsed once."""
+    return df.withColumns({f"{prefix}{n}": parse_date(F.col(c)) for n, c in fields.items()})

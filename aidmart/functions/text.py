@@ -42,21 +42,14 @@ def double_text(col: Column) -> Column:
     """Write a double as plain decimal text, with '.0' on whole numbers (1001.0, 2.5).
 
     Spark prints doubles at or above 1e7, or below 1e-3, in scientific form
-    (1.25E7); those are expanded so every value reads as an ordinary decimal.
+    (1.25E7). Those digits are read back as an exact decimal and printed in plain
+    form, trailing zeros removed; values too large for that stay as Spark prints them.
     """
     s = col.cast("string")
-    sci = s.rlike("E")
-    sign = F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    body = F.regexp_replace(s, "^-", "")
-    int_part = F.regexp_extract(body, r"^([0-9]+)\.([0-9]*)E(-?[0-9]+)$", 1)
-    frac_part = F.regexp_extract(body, r"^([0-9]+)\.([0-9]*)E(-?[0-9]+)$", 2)
-    exponent = F.regexp_extract(body, r"^([0-9]+)\.([0-9]*)E(-?[0-9]+)$", 3).cast("int")
-    digits = F.regexp_replace(F.concat(int_part, frac_part), "0+$", "")
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    point = F.length(int_part) + exponent
-    n_digits = F.length(digits)
-    whole = F.concat(digits, F.repeat(F.lit("0"), F.greatest(point - n_digits, F.lit(0))), F.lit(".0"))
-    split = F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1, n_digits))
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
-    expanded = F.when(point >= n_digits, whole).when(point > 0, split).otherwise(small)
-    return F.when(col.isNull(), F.lit(None).cast("string")).when(sci, F.concat(sign, expanded)).otherwise(s)
+
+    def plain(precision_scale: str) -> Column:
+        digits = s.try_cast(precision_scale).cast("string")
+        return F.regexp_replace(F.regexp_replace(digits, "0+$", ""), "[.]$", ".0")
+
+    expanded = F.when(F.abs(col) >= 1, plain("decimal(38,10)")).otherwise(plain("decimal(38,37)"))
+    return F.when(s.contains("E"), F.coalesce(expanded, s)).otherwise(s)

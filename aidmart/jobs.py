@@ -153,10 +153,8 @@ def quarantine_split(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Write loadable and quarantined delivery lines to two tables, then list each line's destination."""
     out_dir = out_dir or scratch_dir(spark, "quarantine_split")
     audited = quality.audit_deliveries(read_table(spark, tables_dir, "delivery_reports"))
-    load_path, quarantine_path = quality.write_quarantine_split(audited, out_dir)
-    loaded = spark.read.parquet(load_path).withColumn("destination", F.lit("load"))
-    held = spark.read.parquet(quarantine_path).withColumn("destination", F.lit("quarantine"))
-    return loaded.unionByName(held).select("source_file", "line_no", "destination", "quality_issue_codes")
+    quality.write_quarantine_split(audited, out_dir)
+    return spark.read.parquet(out_dir).select("source_file", "line_no", "destination", "quality_issue_codes")
 
 
 def current_beneficiaries(spark: SparkSession, tables_dir: str) -> DataFrame:

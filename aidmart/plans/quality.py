@@ -29,6 +29,7 @@ from aidmart.functions import (
     raw_text,
     strip_ws,
 )
+from aidmart.functions.parsing import with_parsed_dates, with_parsed_numbers
 from aidmart.operators.ordering import file_order, first_per_key, mark_repeats, number_in_order
 
 # Aid types a delivery line may carry (exact text).
@@ -102,26 +103,39 @@ def run_timestamp(now: dt.datetime | None = None) -> Column:
     return F.lit(now or dt.datetime.now().replace(microsecond=0)).cast("timestamp_ntz")
 
 
+TEMP_PREFIX = "_p_"
+
+
 def _annotate(df: DataFrame, rules: Sequence[tuple[str, Column]], spec: FeedSpec, now: dt.datetime | None) -> DataFrame:
-    """Add codes, flag, count and the run timestamp; the flag column replaces one of the same name."""
-    hits = [F.coalesce(cond, F.lit(False)) for _, cond in rules]
-    codes = F.concat_ws("|", *[F.when(hit, F.lit(code)) for (code, _), hit in zip(rules, hits)])
-    count = reduce(lambda a, b: a + b, [hit.cast("int") for hit in hits])
-    annotated = df.withColumns({"issue_count": count}).withColumns(
+    """Add codes, flag, count and the run timestamp; the flag column replaces one of the same name.
+
+    Each rule is evaluated once into its own column; the codes and the count then
+    read those columns.
+    """
+    original = [c for c in df.columns if not c.startswith(TEMP_PREFIX)]
+    hit_names = [f"{TEMP_PREFIX}hit{i}" for i in range(len(rules))]
+    staged = df.withColumns({name: F.coalesce(cond, F.lit(False)) for name, (_, cond) in zip(hit_names, rules)})
+    codes = F.concat_ws("|", *[F.when(F.col(name), F.lit(code)) for name, (code, _) in zip(hit_names, rules)])
+    count = reduce(lambda a, b: a + b, [F.col(name).cast("int") for name in hit_names])
+    annotated = staged.withColumns({"issue_count": count, spec.codes_column: codes}).withColumns(
         {
             spec.flag_column: (F.col("issue_count") > 0).cast("int"),
-            spec.codes_column: codes,
             "processed_at": run_timestamp(now),
         }
     )
-    ordered = [c for c in df.columns] + [c for c in (spec.flag_column, spec.codes_column, "issue_count", "processed_at") if c not in df.columns]
+    ordered = original + [c for c in (spec.flag_column, spec.codes_column, "issue_count", "processed_at") if c not in original]
     return annotated.select(*ordered)
 
 
+def prepare_deliveries(df: DataFrame) -> DataFrame:
+    """Parse the delivery fields the rules and messages read (quantity, cost, both dates), once each."""
+    df = with_parsed_numbers(df, {"qty": "quantity_distributed", "cost": "total_cost_usd"}, TEMP_PREFIX)
+    return with_parsed_dates(df, {"planned_date": "planned_date", "actual_date": "actual_date"}, TEMP_PREFIX)
+
+
 def delivery_rules(max_date: dt.date = MAX_VALID_DATE, outlier: int = QUANTITY_OUTLIER) -> list[tuple[str, Column]]:
-    """The delivery rules in evaluation order; expects the ``is_repeat`` column from :func:`mark_repeats`."""
-    qty, qty_error = parse_number(F.col("quantity_distributed"))
-    _, cost_error = parse_number(F.col("total_cost_usd"))
+    """The delivery rules in evaluation order, over :func:`prepare_deliveries` columns and ``is_repeat``."""
+    qty, qty_error, cost_error = F.col("_p_qty_val"), F.col("_p_qty_err"), F.col("_p_cost_err")
     rules: list[tuple[str, Column]] = [("duplicate", F.col("is_repeat"))]
     rules += [(f"null_{field}", is_blank(F.col(field))) for field in CRITICAL_DELIVERY_FIELDS]
     rules += [
@@ -130,7 +144,7 @@ def delivery_rules(max_date: dt.date = MAX_VALID_DATE, outlier: int = QUANTITY_O
         ("bad_cost", cost_error.isNotNull()),
     ]
     for field in ("planned_date", "actual_date"):
-        parsed = parse_date(F.col(field))
+        parsed = F.col(f"_p_{field}")
         rules += [(f"bad_{field}", parsed.isNull()), (f"future_{field}", parsed > F.lit(max_date))]
     status = raw_text(F.col("delivery_status"))
     rules += [
@@ -147,7 +161,7 @@ def delivery_repeat_key(df: DataFrame) -> Column:
 
 def annotate_deliveries(marked: DataFrame, now: dt.datetime | None = None, max_date: dt.date = MAX_VALID_DATE) -> DataFrame:
     """Apply the delivery rules to lines that already carry ``is_repeat`` (however it was found)."""
-    return _annotate(marked, delivery_rules(max_date), DELIVERIES, now).drop("_key", "is_repeat")
+    return _annotate(prepare_deliveries(marked), delivery_rules(max_date), DELIVERIES, now).drop("_key", "is_repeat")
 
 
 def audit_deliveries(lines: DataFrame, now: dt.datetime | None = None, max_date: dt.date = MAX_VALID_DATE) -> DataFrame:
@@ -156,10 +170,16 @@ def audit_deliveries(lines: DataFrame, now: dt.datetime | None = None, max_date:
     return annotate_deliveries(marked, now, max_date)
 
 
+def prepare_beneficiaries(df: DataFrame) -> DataFrame:
+    """Parse age, household size and birth date once each."""
+    df = with_parsed_numbers(df, {"age": "age", "hh": "household_size"}, TEMP_PREFIX)
+    return with_parsed_dates(df, {"dob": "date_of_birth"}, TEMP_PREFIX)
+
+
 def beneficiary_rules() -> list[tuple[str, Column]]:
-    """The beneficiary update rules in evaluation order."""
-    age, age_error = parse_number(F.col("age"))
-    size, size_error = parse_number(F.col("household_size"))
+    """The beneficiary update rules in evaluation order, over :func:`prepare_beneficiaries` columns."""
+    age, age_error = F.col("_p_age_val"), F.col("_p_age_err")
+    size, size_error = F.col("_p_hh_val"), F.col("_p_hh_err")
     low, high = HOUSEHOLD_SIZE_RANGE
     well_formed_id = F.coalesce(strip_ws(F.col("beneficiary_id")).rlike(r"\ABEN-[0-9]{5}\z"), F.lit(False))
     return [
@@ -167,21 +187,26 @@ def beneficiary_rules() -> list[tuple[str, Column]]:
         ("bad_age", age_error.isNotNull()),
         ("age_range", age_error.isNull() & (age > F.lit(MAX_AGE))),
         ("hh_size_anomaly", size_error.isNotNull() | (size < F.lit(low)) | (size > F.lit(high))),
-        ("bad_dob", parse_date(F.col("date_of_birth")).isNull()),
+        ("bad_dob", F.col("_p_dob").isNull()),
     ]
 
 
 def audit_beneficiaries(lines: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Annotate every beneficiary update line with its validation codes, flag (0/1) and count."""
-    return _annotate(lines, beneficiary_rules(), BENEFICIARIES, now)
+    return _annotate(prepare_beneficiaries(lines), beneficiary_rules(), BENEFICIARIES, now)
+
+
+def prepare_funding(df: DataFrame) -> DataFrame:
+    """Parse the three amounts once each."""
+    return with_parsed_numbers(
+        df, {"pledged": "pledged_amount_usd", "received": "received_amount_usd", "utilised": "utilised_amount_usd"}, TEMP_PREFIX
+    )
 
 
 def funding_rules() -> list[tuple[str, Column]]:
-    """The funding report rules; an unreadable amount suppresses the tolerance checks."""
-    pledged, pledged_error = parse_number(F.col("pledged_amount_usd"))
-    received, received_error = parse_number(F.col("received_amount_usd"))
-    utilised, utilised_error = parse_number(F.col("utilised_amount_usd"))
-    unreadable = pledged_error.isNotNull() | received_error.isNotNull() | utilised_error.isNotNull()
+    """The funding report rules over :func:`prepare_funding` columns; an unreadable amount suppresses the tolerance checks."""
+    pledged, received, utilised = F.col("_p_pledged_val"), F.col("_p_received_val"), F.col("_p_utilised_val")
+    unreadable = F.col("_p_pledged_err").isNotNull() | F.col("_p_received_err").isNotNull() | F.col("_p_utilised_err").isNotNull()
     return [
         ("bad_amounts", unreadable),
         (
@@ -197,7 +222,7 @@ def funding_rules() -> list[tuple[str, Column]]:
 
 def audit_funding(lines: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Annotate every funding report line with its validation codes, flag (0/1) and count."""
-    return _annotate(lines, funding_rules(), FUNDING, now)
+    return _annotate(prepare_funding(lines), funding_rules(), FUNDING, now)
 
 
 AUDITS = {
@@ -205,6 +230,11 @@ AUDITS = {
     "beneficiary_updates": audit_beneficiaries,
     "funding_reports": audit_funding,
 }
+PREPARE = {
+    "delivery_reports": prepare_deliveries,
+    "beneficiary_updates": prepare_beneficiaries,
+    "funding_reports": prepare_funding,
+}
 
 
 # ---------------------------------------------------------------------------
@@ -240,42 +270,45 @@ def normalize_dates(lines: DataFrame) -> DataFrame:
 
 
 def _delivery_detail(code: Column, max_date: dt.date = MAX_VALID_DATE, outlier: int = QUANTITY_OUTLIER) -> Column:
-    qty, _ = parse_number(F.col("quantity_distributed"))
     detail = F.when(code == "duplicate", F.concat(F.lit("ID "), raw_text(F.col("distribution_id")), F.lit(" appears more than once")))
     detail = detail.when(code.startswith("null_"), F.concat(F.lit("Field '"), F.substring(code, 6, 100), F.lit("' is empty")))
     detail = detail.when(code == "bad_qty", F.concat(F.lit("qty="), raw_text(F.col("quantity_distributed"))))
-    detail = detail.when(code == "qty_outlier", F.concat(F.lit("qty="), double_text(qty), F.lit(f" exceeds threshold {outlier}")))
+    detail = detail.when(code == "qty_outlier", F.concat(F.lit("qty="), F.col("_p_qty_text"), F.lit(f" exceeds threshold {outlier}")))
     detail = detail.when(code == "bad_cost", F.concat(F.lit("cost="), raw_text(F.col("total_cost_usd"))))
     for field in ("planned_date", "actual_date"):
         detail = detail.when(code == f"bad_{field}", F.concat(F.lit(f"{field}='"), raw_text(F.col(field)), F.lit("'")))
-        parsed = F.date_format(parse_date(F.col(field)), "yyyy-MM-dd")
+        parsed = F.date_format(F.col(f"_p_{field}"), "yyyy-MM-dd")
         detail = detail.when(code == f"future_{field}", F.concat(F.lit(f"{field}="), parsed, F.lit(f" > {max_date.isoformat()}")))
     detail = detail.when(code == "bad_aid_type", F.concat(F.lit("aid_type='"), raw_text(F.col("aid_type")), F.lit("'")))
     return detail.when(code == "bad_status", F.concat(F.lit("status='"), raw_text(F.col("delivery_status")), F.lit("'")))
 
 
 def _beneficiary_detail(code: Column) -> Column:
-    age, _ = parse_number(F.col("age"))
     return (
         F.when(code == "bad_id_format", F.concat(F.lit("id='"), raw_text(F.col("beneficiary_id")), F.lit("'")))
         .when(code == "bad_age", F.concat(F.lit("age='"), raw_text(F.col("age")), F.lit("'")))
-        .when(code == "age_range", F.concat(F.lit("age="), double_text(age)))
+        .when(code == "age_range", F.concat(F.lit("age="), F.col("_p_age_text")))
         .when(code == "hh_size_anomaly", F.concat(F.lit("hh_size="), raw_text(F.col("household_size"))))
         .when(code == "bad_dob", F.concat(F.lit("dob='"), raw_text(F.col("date_of_birth")), F.lit("'")))
     )
 
 
 def _funding_detail(code: Column) -> Column:
-    pledged, _ = parse_number(F.col("pledged_amount_usd"))
-    received, _ = parse_number(F.col("received_amount_usd"))
-    utilised, _ = parse_number(F.col("utilised_amount_usd"))
     return (
         F.when(code == "bad_amounts", F.concat(F.lit("pledge="), raw_text(F.col("pledged_amount_usd"))))
-        .when(code == "received_gt_pledged", F.concat(F.lit("rcvd="), double_text(received), F.lit(">pledged="), double_text(pledged)))
-        .when(code == "utilised_gt_received", F.concat(F.lit("util="), double_text(utilised), F.lit(">rcvd="), double_text(received)))
+        .when(code == "received_gt_pledged", F.concat(F.lit("rcvd="), F.col("_p_received_text"), F.lit(">pledged="), F.col("_p_pledged_text")))
+        .when(code == "utilised_gt_received", F.concat(F.lit("util="), F.col("_p_utilised_text"), F.lit(">rcvd="), F.col("_p_received_text")))
     )
 
 
+# Parsed numbers each feed's messages print, as decimal text.
+_PRINTED_NUMBERS = {
+    "delivery_reports": ["qty"],
+    "beneficiary_updates": ["age"],
+    "funding_reports": ["pledged", "received", "utilised"],
+}
+
+
 _DETAILS = {
     "delivery_reports": _delivery_detail,
     "beneficiary_updates": _beneficiary_detail,
@@ -289,10 +322,17 @@ def issue_type(code: Column) -> Column:
 
 
 def feed_issue_log(audited: DataFrame, table_name: str, with_detail: bool = True) -> DataFrame:
-    """One row per issue code on an audited feed: position in the line's list, type, raw id and detail."""
+    """One row per issue code on an audited feed: position in the line's list, type, raw id and detail.
+
+    Only issue rows are kept; their fields are parsed again (once each) to write the
+    messages.
+    """
     spec = FEED_SPECS[table_name]
-    with_issues = audited.where(F.col("issue_count") > 0)
-    exploded = with_issues.select("*", F.posexplode(F.split(F.col(spec.codes_column), r"\|")).alias("_pos", "code"))
+    # Exploding first and filtering the exploded codes keeps the filter above the
+    # generator; a filter on the audit's own columns would be pushed down through
+    # the rule projections and evaluate every rule a second time.
+    exploded = audited.select("*", F.posexplode(F.split(F.col(spec.codes_column), r"\|")).alias("_pos", "code"))
+    exploded = exploded.where(F.col("code") != "")
     columns = [
         F.lit(table_name).alias("table_name"),
         F.col("source_file"),
@@ -304,6 +344,10 @@ def feed_issue_log(audited: DataFrame, table_name: str, with_detail: bool = True
         F.col(spec.arrival_column).alias("arrived_at"),
     ]
     if with_detail:
+        exploded = PREPARE[table_name](exploded)
+        exploded = exploded.withColumns(
+            {f"_p_{n}_text": double_text(F.col(f"_p_{n}_val")) for n in _PRINTED_NUMBERS[table_name]}
+        )
         columns.append(_DETAILS[table_name](F.col("code")).alias("detail"))
     return exploded.select(*columns)
 
@@ -390,9 +434,10 @@ def quarantine_split(audited: DataFrame, codes_column: str = "quality_issue_code
 
 
 def write_quarantine_split(audited: DataFrame, out_dir: str, codes_column: str = "quality_issue_codes") -> tuple[str, str]:
-    """Write loadable and quarantined lines, with all input columns, to two tables under ``out_dir``."""
-    tagged = quarantine_split(audited, codes_column)
-    load_path, quarantine_path = f"{out_dir}/load", f"{out_dir}/quarantine"
-    tagged.where(F.col("destination") == "load").drop("destination").write.mode("overwrite").parquet(load_path)
-    tagged.where(F.col("destination") == "quarantine").drop("destination").write.mode("overwrite").parquet(quarantine_path)
-    return load_path, quarantine_path
+    """Write loadable and quarantined lines, with all input columns, as two tables under ``out_dir``.
+
+    One pass over the audited lines writes both, as the ``destination=load`` and
+    ``destination=quarantine`` folders.
+    """
+    quarantine_split(audited, codes_column).write.mode("overwrite").partitionBy("destination").parquet(out_dir)
+    return f"{out_dir}/destination=load", f"{out_dir}/destination=quarantine"
