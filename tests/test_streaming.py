@@ -73,9 +73,22 @@ def test_alerts_drop_repeats_within_window(spark, tmp_path):
     stage(df, landing, [1, 2, 3, 4, 6, 20])
     camps = spark.createDataFrame([(1, "Sudan", "Camp 1")], "location_sk long, country string, camp_name string")
     programs = spark.createDataFrame([(1, "Food")], "program_sk long, program_name string")
+    processor = alerts.AlertBatchProcessor(str(tmp_path / "out"), camps, programs)
     stream = deliveries.landing_stream(spark, landing, df.schema)
-    raised = alerts.delay_alerts_stream(stream, camps, programs)
-    alerts.run_alert_stream(raised, str(tmp_path / "alerts"), str(tmp_path / "ckpt")).awaitTermination()
-    got = spark.read.parquet(str(tmp_path / "alerts")).orderBy("received_at").collect()
+    alerts.run_alert_stream(stream, processor, str(tmp_path / "ckpt")).awaitTermination()
+    got = alerts.raised_alerts(spark, str(tmp_path / "out")).orderBy("received_at").collect()
     assert [(r.source_file, r.delay_days, r.country, r.program_name) for r in got] == [
         ("f004.csv", 8, "Sudan", "Food"), ("f020.csv", 19, "Sudan", "Food")]
+
+
+def test_alert_chain_within_one_batch(spark, tmp_path):
+    # Three late lines of one id in a single batch: day 1 alerts, day 5 is a repeat, day 9 is more than 7 days after day 1.
+    rows = [line(i, "E", planned="2024-01-01", actual="2024-01-30", day=d) for i, d in ((1, 1), (2, 5), (3, 9))]
+    df = spark.createDataFrame(rows, SCHEMA)
+    camps = spark.createDataFrame([(1, "Sudan", "Camp 1")], "location_sk long, country string, camp_name string")
+    programs = spark.createDataFrame([(1, "Food")], "program_sk long, program_name string")
+    processor = alerts.AlertBatchProcessor(str(tmp_path / "out"), camps, programs)
+    processor(df, 0)
+    processor(df.limit(0), 1)
+    got = alerts.raised_alerts(spark, str(tmp_path / "out")).orderBy("received_at").collect()
+    assert [r.source_file for r in got] == ["f001.csv", "f009.csv"]
