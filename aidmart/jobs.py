@@ -320,3 +320,8 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Recompute and publish every report and dashboard table; return the published manifest."""
     out_dir = out_dir or scratch_dir(spark, "dashboard_refresh")
     return refresh.refresh_dashboards(spark, Warehouse.read(spark, tables_dir), out_dir)
+
+
+def calendar_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The time dimension for every year with planned deliveries."""
+    return derive.calendar_for_dates(read_table(spark, tables_dir, "aid_distributions"))

@@ -36,12 +36,16 @@ STANDARD_UNIT_COST_USD = {
 }
 
 
-def calendar_dimension(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
-    """One row per day from ``start`` to ``end`` inclusive, with the calendar attributes of the time dimension."""
+def calendar_dimension(spark: SparkSession, start: dt.date, end: dt.date, key_start: dt.date = CALENDAR_START) -> DataFrame:
+    """One row per day from ``start`` to ``end`` inclusive, with the calendar attributes of the time dimension.
+
+    ``time_sk`` counts days from ``key_start`` (the key origin the facts use), so fact
+    keys join to it whatever span the calendar covers.
+    """
     days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("full_date"))
     d = F.col("full_date")
     return days.select(
-        date_key(d, start).alias("time_sk"),
+        date_key(d, key_start).alias("time_sk"),
         d,
         F.dayofmonth(d).cast("smallint").alias("day"),
         F.month(d).cast("smallint").alias("month"),
@@ -57,6 +61,18 @@ def calendar_dimension(spark: SparkSession, start: dt.date, end: dt.date) -> Dat
     )
 
 
+def calendar_for_dates(aid: DataFrame, date_col: str = "planned_date") -> DataFrame:
+    """The calendar covering every whole year in which ``date_col`` falls (one row per day).
+
+    Only the earliest and latest dates reach the driver; the days are then generated
+    from that span.
+    """
+    span = aid.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).first()
+    if span["lo"] is None:
+        return calendar_dimension(aid.sparkSession, CALENDAR_START, CALENDAR_START).limit(0)
+    return calendar_dimension(aid.sparkSession, dt.date(span["lo"].year, 1, 1), dt.date(span["hi"].year, 12, 31))
+
+
 def aid_date_keys(aid: DataFrame, start: dt.date = CALENDAR_START) -> DataFrame:
     """Calendar key and fiscal year of each delivery's planned date."""
     return aid.select(

@@ -17,6 +17,7 @@ DERIVATIONS = [
     "delivery_delays",
     "funding_measures",
     "health_indicators",
+    "calendar_dimension",
 ]
 
 
