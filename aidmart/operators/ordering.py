@@ -88,3 +88,49 @@ def number_in_order(
     numbered = sliced.join(spans, ["_part", *group_cols])
     seq = F.col("_before") + F.col("_idx") - F.col("_first") + F.lit(start)
     return numbered.withColumn(name, seq.cast("bigint")).drop("_slot", "_part", "_idx", "_n", "_first", "_before")
+
+
+def neighbour_in_order(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str],
+    value_cols: Sequence[str],
+    direction: str = "previous",
+    prefix: str | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add, for each row, ``value_cols`` of the previous (or next) row of its group in ``order_cols`` order.
+
+    The window-function form (``lag``/``lead`` over ``partitionBy(group)``) sorts a
+    whole group in one task. Here rows are range-partitioned on (group, order) so a
+    hot group spans many slices; ``lag``/``lead`` run within each slice, and the first
+    (or last) row of a slice takes the boundary row of the group's neighbouring
+    slice, found from one row per slice and group. ``order_cols`` should identify rows
+    within a group. Neighbour columns are named ``<prefix><value>`` (prefix defaults
+    to ``prev_`` or ``next_``); they are NULL where there is no neighbour.
+    """
+    if direction not in ("previous", "next"):
+        raise ValueError("direction must be 'previous' or 'next'")
+    prefix = prefix or ("prev_" if direction == "previous" else "next_")
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*group_cols, *order_cols]
+    sliced = df.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+
+    in_slice = Window.partitionBy("_slice", *group_cols).orderBy(*order_cols)
+    shift = F.lag if direction == "previous" else F.lead
+    edge = F.row_number().over(in_slice) == 1 if direction == "previous" else F.lead(F.lit(1)).over(in_slice).isNull()
+    inside = sliced.withColumns({f"_in_{v}": shift(v).over(in_slice) for v in value_cols}).withColumn("_edge", edge)
+
+    boundary_row = F.struct(*order_cols, *[F.col(v).alias(f"_v_{v}") for v in value_cols])
+    pick = F.max if direction == "previous" else F.min
+    boundaries = sliced.groupBy("_slice", *group_cols).agg(pick(boundary_row).alias("_b"))
+    across = Window.partitionBy(*group_cols).orderBy("_slice")
+    neighbours = boundaries.withColumn("_nb", (F.lag if direction == "previous" else F.lead)("_b").over(across)).drop("_b")
+
+    joined = inside.join(neighbours, ["_slice", *group_cols], "left")
+    filled = {
+        f"{prefix}{v}": F.when(F.col("_edge"), F.col(f"_nb._v_{v}")).otherwise(F.col(f"_in_{v}")) for v in value_cols
+    }
+    return joined.withColumns(filled).drop("_slice", "_edge", "_nb", *[f"_in_{v}" for v in value_cols])
