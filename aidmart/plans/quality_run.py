@@ -8,6 +8,7 @@ a lost executor never re-runs the audits.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,12 +54,17 @@ def run_quality(
 ) -> DataFrame:
     """Audit each feed, write annotated copies and the report (JSON document and table); return the report table."""
     now = now or dt.datetime.now().replace(microsecond=0)
-    reports = []
-    for order, name in enumerate(n for n in RUN_ORDER if n in feeds):
+    names = [n for n in RUN_ORDER if n in feeds]
+
+    def audit_one(name: str) -> DataFrame:
         annotated_path = f"{out_dir}/annotated/{name}"
         quality.AUDITS[name](feeds[name], now).write.mode("overwrite").parquet(annotated_path)
-        written = spark.read.parquet(annotated_path)
-        reports.append(feed_report(written, name).withColumn("run_order", F.lit(order)))
+        return spark.read.parquet(annotated_path)
+
+    # The feeds are independent: their audits run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        written = list(pool.map(audit_one, names))
+    reports = [feed_report(df, name).withColumn("run_order", F.lit(order)) for order, (name, df) in enumerate(zip(names, written))]
     report = reports[0]
     for part in reports[1:]:
         report = report.unionByName(part)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,15 +50,25 @@ def report_builders(year: int = 2024) -> dict[str, Callable[[Warehouse], DataFra
     }
 
 
-def refresh_dashboards(spark: SparkSession, warehouse: Warehouse, out_dir: str, year: int = 2024) -> DataFrame:
-    """Recompute every table into a new run folder, write its manifest, then publish the run; returns the manifest."""
+def refresh_dashboards(
+    spark: SparkSession, warehouse: Warehouse, out_dir: str, year: int = 2024, concurrent_jobs: int = 4
+) -> DataFrame:
+    """Recompute every table into a new run folder, write its manifest, then publish the run; returns the manifest.
+
+    The tables are independent, so up to ``concurrent_jobs`` of them are written at
+    once (Spark schedules jobs submitted from several threads side by side).
+    """
     run_id = dt.datetime.now().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     run_dir = f"{out_dir.rstrip('/')}/runs/{run_id}"
-    entries = []
-    for name, build in report_builders(year).items():
+
+    def publish_one(item: tuple[str, Callable[[Warehouse], DataFrame]]) -> tuple[str, int, str]:
+        name, build = item
         path = f"{run_dir}/{name}"
         build(warehouse).write.mode("overwrite").parquet(path)
-        entries.append((name, spark.read.parquet(path).count(), path))
+        return name, spark.read.parquet(path).count(), path
+
+    with ThreadPoolExecutor(max_workers=concurrent_jobs) as pool:
+        entries = list(pool.map(publish_one, report_builders(year).items()))
     manifest = spark.createDataFrame(entries, "table_name string, row_count bigint, path string").withColumn("run_id", F.lit(run_id))
     manifest.coalesce(1).write.mode("overwrite").parquet(f"{run_dir}/_manifest")
     spark.createDataFrame([(run_id,)], "value string").coalesce(1).write.mode("overwrite").text(f"{out_dir.rstrip('/')}/_published")
