@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aidmart.operators.ordering import number_in_order
+
 # An unquoted empty field is a missing cell (NULL) and a quoted one ("") an empty string:
 # the NUL character, which never occurs in field text, is named as the NULL marker so
 # Spark stops turning empty strings into NULLs.
@@ -50,3 +52,23 @@ def csv_sink(df: DataFrame, path: str) -> str:
     """Overwrite ``path`` with a headed CSV copy of ``df`` (an empty input still replaces older output)."""
     df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
     return path
+
+
+def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read landed CSV files as a raw feed: every field as text plus ``source_file``, ``line_no`` and ``received_at``.
+
+    ``line_no`` is the 1-based position of the data line in its file, numbered with
+    :func:`aidmart.operators.ordering.number_in_order` over the split offsets, so it
+    is exact however the files are split; ``received_at`` is the file's landing
+    (modification) time.
+    """
+    raw = csv_scan_raw(spark, path).withColumns(
+        {
+            "_file": F.col("ingest_seq.file_path"),
+            "_block": F.col("ingest_seq.block_start"),
+            "_row": F.col("ingest_seq.row_in_split"),
+            "received_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
+        }
+    ).drop("ingest_seq")
+    numbered = number_in_order(raw, ["_block", "_row"], ["_file"], name="line_no")
+    return numbered.withColumn("line_no", F.col("line_no").cast("int")).drop("_file", "_block", "_row")

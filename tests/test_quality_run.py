@@ -53,3 +53,23 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
     path = csv_sink(df, str(tmp_path / "csv"))
     back = csv_scan_raw(spark, path).orderBy("ingest_seq").select("distribution_id", "quantity_distributed", "notes")
     assert [tuple(r) for r in back.collect()] == [("DIST-000001", " 12 ", 'say "hi", ok'), ("DIST-000002", "", "plain")]
+
+
+def test_landed_csv_files_read_back_as_the_feed(spark, data_root, tmp_path):
+    from aidmart.sources.csv import read_feed_csv
+
+    feed = read_table(spark, os.path.join(data_root, "odd"), "funding_reports")
+    landing = tmp_path / "landing"
+    files = [r.source_file for r in feed.select("source_file").distinct().orderBy("source_file").limit(5).collect()]
+    for name in files:
+        part = feed.where(feed.source_file == name).orderBy("line_no").drop("source_file", "line_no", "received_at")
+        folder = str(tmp_path / "parts" / name)
+        csv_sink(part.coalesce(1), folder)
+        landing.mkdir(exist_ok=True)
+        written = [f for f in os.listdir(folder) if f.startswith("part-")][0]
+        os.link(os.path.join(folder, written), landing / name)
+    back = read_feed_csv(spark, str(landing))
+    text_columns = [c for c in feed.columns if c not in ("received_at",)]
+    want = sorted(map(tuple, feed.where(feed.source_file.isin(files)).select(*text_columns).collect()), key=repr)
+    got = sorted(map(tuple, back.select(*text_columns).collect()), key=repr)
+    assert got == want
