@@ -115,8 +115,8 @@ class AlertBatchProcessor:
             with_prior = late.withColumn("prior_alert", F.lit(None).cast("timestamp_ntz"))
         ordered = with_prior.repartition("alert_key").sortWithinPartitions("alert_key", "received_at", "source_file", "line_no")
         raised = ordered.mapInPandas(_chain(self.repeat_window), ALERT_SCHEMA)
-        # Sites and programs are fixed lookup lists (tens of rows), joined by broadcast.
-        enriched = raised.join(F.broadcast(self.camps), "location_sk", "left").join(F.broadcast(self.programs), "program_sk", "left")
+        # Inside a micro-batch this is an ordinary batch join, so Spark's size-checked broadcast picks the strategy.
+        enriched = raised.join(self.camps, "location_sk", "left").join(self.programs, "program_sk", "left")
         enriched.write.mode("overwrite").parquet(self._path("raised", batch_id))
         written = spark.read.parquet(self._path("raised", batch_id))
         written.groupBy("alert_key").agg(F.max("received_at").alias("last_alert")).write.mode("overwrite").parquet(
