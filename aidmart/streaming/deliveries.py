@@ -4,14 +4,18 @@ Lines arrive as files in a landing folder and are read with Structured Streaming
 Each micro-batch goes through :class:`DeliveryBatchProcessor` (``foreachBatch``):
 
 * repeats are found against the ids of all earlier batches (a ``seen_ids`` table with
-  one folder per batch, read with partition pruning on ``batch_id < current``) and
-  within the batch (first line per id in file order);
+  one folder per batch, periodically compacted into one snapshot) and within the
+  batch (first line per id in file order);
 * the batch's outputs (annotated lines, per-day issue tallies, per-day-and-country
   delivery figures) are each written to a folder named for the batch id.
 
 A batch that Spark replays after a failure overwrites exactly its own folders, and
 the stream's checkpoint records which batches are done, so a stop and restart
 neither loses nor repeats lines. Results are read by combining the batch folders.
+
+Daily figures are kept as exact per-batch partial sums rather than a watermarked
+window aggregation: a watermark would drop lines that land months late, and the
+figures must count every line whatever its arrival order.
 """
 
 from __future__ import annotations
@@ -52,7 +56,14 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
 class DeliveryBatchProcessor:
     """Audits one micro-batch of delivery lines and writes its outputs under ``out_dir``."""
 
-    def __init__(self, out_dir: str, camps: DataFrame | None = None, outputs: Sequence[str] = OUTPUTS, now: dt.datetime | None = None):
+    def __init__(
+        self,
+        out_dir: str,
+        camps: DataFrame | None = None,
+        outputs: Sequence[str] = OUTPUTS,
+        now: dt.datetime | None = None,
+        compact_every: int = 20,
+    ):
         unknown = set(outputs) - set(OUTPUTS)
         if unknown:
             raise ValueError(f"unknown outputs: {sorted(unknown)}")
@@ -62,6 +73,7 @@ class DeliveryBatchProcessor:
         self.camps = camps
         self.outputs = tuple(outputs)
         self.now = now or dt.datetime.now().replace(microsecond=0)
+        self.compact_every = compact_every
 
     def _path(self, output: str, batch_id: int) -> str:
         return f"{self.out_dir}/{output}/batch_id={batch_id}"
@@ -70,10 +82,9 @@ class DeliveryBatchProcessor:
         spark = batch.sparkSession
         keyed = batch.withColumns({"_key": raw_text(F.col("distribution_id")), "_order": file_order("received_at")}).persist()
         firsts = keyed.groupBy("_key").agg(F.min("_order").alias("_batch_first"))
-        seen = _read_if_present(spark, f"{self.out_dir}/seen_ids")
-        if seen is not None:
-            earlier = seen.where(F.col("batch_id") < batch_id).select("_key").distinct().withColumn("_seen", F.lit(True))
-            firsts = firsts.join(earlier, "_key", "left")
+        earlier = self._earlier_ids(spark, batch_id)
+        if earlier is not None:
+            firsts = firsts.join(earlier.distinct().withColumn("_seen", F.lit(True)), "_key", "left")
         else:
             firsts = firsts.withColumn("_seen", F.lit(None).cast("boolean"))
         marked = keyed.join(firsts, "_key").withColumn(
@@ -93,6 +104,29 @@ class DeliveryBatchProcessor:
         annotated.unpersist()
         keyed.unpersist()
 
+    def _earlier_ids(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """Ids first seen in batches before ``batch_id``: the latest compacted snapshot plus later per-batch folders.
+
+        Every ``compact_every`` batches the ids seen so far are rewritten as one
+        snapshot (``seen_compacted/upto=N``, ids of batches below N), so a long stream
+        reads one snapshot and a bounded number of small folders. Rewriting the same
+        snapshot on a replay gives the same content.
+        """
+        deltas = _read_if_present(spark, f"{self.out_dir}/seen_ids")
+        compacted = _read_if_present(spark, f"{self.out_dir}/seen_compacted")
+        base, since = None, 0
+        if compacted is not None:
+            latest = compacted.where(F.col("upto") <= batch_id).agg(F.max("upto")).first()[0]
+            if latest is not None:
+                base, since = compacted.where(F.col("upto") == latest).select("_key"), latest
+        if deltas is not None:
+            recent = deltas.where((F.col("batch_id") >= since) & (F.col("batch_id") < batch_id)).select("_key")
+            base = recent if base is None else base.unionByName(recent)
+        if base is not None and batch_id > 0 and batch_id % self.compact_every == 0 and since < batch_id:
+            base.write.mode("overwrite").parquet(f"{self.out_dir}/seen_compacted/upto={batch_id}")
+            base = spark.read.parquet(f"{self.out_dir}/seen_compacted/upto={batch_id}")
+        return base
+
     def _daily_figures(self, marked: DataFrame) -> DataFrame:
         """Per delivery day and country: first lines of their id with a valid date and a known site."""
         cost, _ = parse_number(F.col("total_cost_usd"))

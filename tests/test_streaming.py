@@ -92,3 +92,19 @@ def test_alert_chain_within_one_batch(spark, tmp_path):
     processor(df.limit(0), 1)
     got = alerts.raised_alerts(spark, str(tmp_path / "out")).orderBy("received_at").collect()
     assert [r.source_file for r in got] == ["f001.csv", "f009.csv"]
+
+
+def test_compacted_state_gives_the_same_repeats(spark, tmp_path):
+    df = lines_for(spark)
+    days = [1, 2, 3, 4, 6, 20]
+    batches = [df.where(F.dayofmonth("received_at") == d) for d in days]
+    plain = deliveries.DeliveryBatchProcessor(str(tmp_path / "plain"), outputs=["lines"], compact_every=1000)
+    compacting = deliveries.DeliveryBatchProcessor(str(tmp_path / "compact"), outputs=["lines"], compact_every=2)
+    for i, batch in enumerate(batches):
+        plain(batch, i)
+        compacting(batch, i)
+    compacting(batches[4], 4)  # a replayed batch after a compaction
+    key = ["source_file", "line_no", "quality_issue_codes"]
+    a = sorted(map(tuple, deliveries.annotated_lines(spark, str(tmp_path / "plain")).select(*key).collect()))
+    b = sorted(map(tuple, deliveries.annotated_lines(spark, str(tmp_path / "compact")).select(*key).collect()))
+    assert a == b and len(a) == df.count()
