@@ -10,8 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import functions as F
-
 from aidmart.plans import checks, dashboards, defects, derive, history, loading, quality, quality_run, refresh, reports
 from aidmart.session import scratch_dir
 from aidmart.sources.tables import FACTS, FEEDS, WAREHOUSE, Warehouse, read_table

@@ -1,6 +1,5 @@
 """Warehouse integrity checks against their reference SQL, and on a table built with known violations."""
 
-import datetime as dt
 import os
 
 import pytest
