@@ -59,3 +59,8 @@ def age_in_365_day_years(dob: Column, as_of: dt.date | Column = AGE_AS_OF) -> Co
 def month_start(date: Column) -> Column:
     """First day of the date's month."""
     return F.trunc(date, "month")
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A timestamp-without-zone literal with exactly this wall-clock time, whatever the session's time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -13,7 +13,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from aidmart.functions import LATE_THRESHOLD_DAYS, cents, delay_days, half_up_ratio, is_blank, month_start, percent_of, raw_delay_days
+from aidmart.functions import (
+    LATE_THRESHOLD_DAYS,
+    cents,
+    delay_days,
+    half_up_ratio,
+    is_blank,
+    month_start,
+    ntz_literal,
+    percent_of,
+    raw_delay_days,
+)
 from aidmart.plans.derive import malnutrition
 
 # Reference time for freshness checks, and how old a load may be before it is stale.
@@ -26,7 +36,7 @@ def data_freshness(facts: dict[str, DataFrame], now: dt.datetime = FRESHNESS_NOW
     rows = []
     for name, fact in facts.items():
         summary = fact.agg(F.count(F.lit(1)).alias("row_count"), F.max("inserted_at").alias("last_loaded_at"))
-        age = F.timestamp_diff("MICROSECOND", F.col("last_loaded_at"), F.lit(now).cast("timestamp_ntz")).cast("double") / F.lit(3.6e9)
+        age = F.timestamp_diff("MICROSECOND", F.col("last_loaded_at"), ntz_literal(now)).cast("double") / F.lit(3.6e9)
         rows.append(
             summary.select(
                 F.lit(name).alias("table_name"),

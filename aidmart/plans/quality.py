@@ -24,6 +24,7 @@ from aidmart.functions import (
     double_text,
     half_up_ratio,
     is_blank,
+    ntz_literal,
     parse_date,
     parse_number,
     raw_text,
@@ -100,7 +101,7 @@ FEED_SPECS = {s.table_name: s for s in (DELIVERIES, BENEFICIARIES, FUNDING)}
 
 def run_timestamp(now: dt.datetime | None = None) -> Column:
     """One processing timestamp for a whole run (taken once, not per row)."""
-    return F.lit(now or dt.datetime.now().replace(microsecond=0)).cast("timestamp_ntz")
+    return ntz_literal(now or dt.datetime.now().replace(microsecond=0))
 
 
 TEMP_PREFIX = "_p_"

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aidmart.functions import parse_date, parse_key, raw_text
+from aidmart.functions import ntz_literal, parse_date, parse_key, raw_text
 
 ALERT_SCHEMA = (
     "alert_key string, source_file string, line_no int, distribution_id string, received_at timestamp_ntz, "
@@ -104,7 +104,7 @@ class AlertBatchProcessor:
         first_seen = late.agg(F.min("received_at")).first()[0]
         state = _read_if_present(spark, f"{self.out_dir}/state") if first_seen is not None else None
         if state is not None:
-            horizon = F.lit(first_seen - self.repeat_window).cast("timestamp_ntz")
+            horizon = ntz_literal(first_seen - self.repeat_window)
             prior = (
                 state.where((F.col("batch_id") < batch_id) & (F.col("last_alert") >= horizon))
                 .groupBy("alert_key")

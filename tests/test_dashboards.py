@@ -62,3 +62,13 @@ def test_approx_delay_quantiles_rank_error(spark, data_root, folder):
             at_most = sum(x <= v for x in values) / len(values)
             below = sum(x < v for x in values) / len(values)
             assert at_most >= q - 0.01 and below <= q + 0.01
+
+
+def test_freshness_does_not_depend_on_session_time_zone(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert_matches_sql(jobs.data_freshness(spark, tables), tables, reference_sql("data_freshness"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
