@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -87,21 +88,25 @@ class DeliveryBatchProcessor:
             firsts = firsts.join(earlier.distinct().withColumn("_seen", F.lit(True)), "_key", "left")
         else:
             firsts = firsts.withColumn("_seen", F.lit(None).cast("boolean"))
+        firsts = firsts.persist()
         marked = keyed.join(firsts, "_key").withColumn(
             "is_repeat", F.coalesce(F.col("_seen"), F.lit(False)) | (F.col("_order") > F.col("_batch_first"))
         )
-        annotated = annotate_deliveries(marked.drop("_order", "_batch_first", "_seen"), self.now).persist()
+        annotated = annotate_deliveries(marked.drop("_order", "_batch_first", "_seen"), self.now)
 
-        firsts.where(F.col("_seen").isNull()).select("_key").write.mode("overwrite").parquet(self._path("seen_ids", batch_id))
+        writes = {"seen_ids": firsts.where(F.col("_seen").isNull()).select("_key")}
         if "lines" in self.outputs:
-            annotated.write.mode("overwrite").parquet(self._path("lines", batch_id))
+            writes["lines"] = annotated
         if "tallies" in self.outputs:
-            annotated.groupBy(F.to_date("received_at").alias("received_day")).agg(
+            writes["tallies"] = annotated.groupBy(F.to_date("received_at").alias("received_day")).agg(
                 F.count(F.lit(1)).alias("lines"), F.sum("issue_count").cast("bigint").alias("issues")
-            ).write.mode("overwrite").parquet(self._path("tallies", batch_id))
+            )
         if "kpis" in self.outputs:
-            self._daily_figures(marked).write.mode("overwrite").parquet(self._path("kpis", batch_id))
-        annotated.unpersist()
+            writes["kpis"] = self._daily_figures(marked)
+        # The outputs are independent, so they are written as concurrent jobs.
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            list(pool.map(lambda item: item[1].write.mode("overwrite").parquet(self._path(item[0], batch_id)), writes.items()))
+        firsts.unpersist()
         keyed.unpersist()
 
     def _earlier_ids(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
