@@ -108,3 +108,17 @@ def test_compacted_state_gives_the_same_repeats(spark, tmp_path):
     a = sorted(map(tuple, deliveries.annotated_lines(spark, str(tmp_path / "plain")).select(*key).collect()))
     b = sorted(map(tuple, deliveries.annotated_lines(spark, str(tmp_path / "compact")).select(*key).collect()))
     assert a == b and len(a) == df.count()
+
+
+def test_alert_stream_resumes_after_a_stop(spark, tmp_path):
+    df = lines_for(spark)
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    camps = spark.createDataFrame([(1, "Sudan", "Camp 1")], "location_sk long, country string, camp_name string")
+    programs = spark.createDataFrame([(1, "Food")], "program_sk long, program_name string")
+    processor = alerts.AlertBatchProcessor(out, camps, programs)
+    stage(df, landing, [1, 2, 3, 4])
+    alerts.run_alert_stream(deliveries.landing_stream(spark, landing, df.schema), processor, ckpt).awaitTermination()
+    stage(df, landing, [6, 20])
+    alerts.run_alert_stream(deliveries.landing_stream(spark, landing, df.schema), processor, ckpt).awaitTermination()
+    got = alerts.raised_alerts(spark, out).orderBy("received_at").collect()
+    assert [r.source_file for r in got] == ["f004.csv", "f020.csv"]
