@@ -10,10 +10,12 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidmart.plans import quality
+from aidmart.sources.csv import csv_sink, read_feed_csv
 from aidmart.sources.report_json import quality_report_json
 
 RUN_ORDER = ["delivery_reports", "beneficiary_updates", "funding_reports"]
@@ -50,16 +52,23 @@ def feed_report(audited: DataFrame, table_name: str, samples_per_type: int = 3)
 
 
 def run_quality(
-    spark: SparkSession, feeds: dict[str, DataFrame], out_dir: str, now: dt.datetime | None = None
+    spark: SparkSession, feeds: dict[str, DataFrame], out_dir: str, now: dt.datetime | None = None, csv_copies: bool = False
 ) -> DataFrame:
-    """Audit each feed, write annotated copies and the report (JSON document and table); return the report table."""
+    """Audit each feed, write annotated copies and the report (JSON document and table); return the report table.
+
+    With ``csv_copies`` the annotated feeds are also written as headed CSV under
+    ``out_dir/annotated_csv/<feed>``.
+    """
     now = now or dt.datetime.now().replace(microsecond=0)
     names = [n for n in RUN_ORDER if n in feeds]
 
     def audit_one(name: str) -> DataFrame:
         annotated_path = f"{out_dir}/annotated/{name}"
         quality.AUDITS[name](feeds[name], now).write.mode("overwrite").parquet(annotated_path)
-        return spark.read.parquet(annotated_path)
+        written = spark.read.parquet(annotated_path)
+        if csv_copies:
+            csv_sink(written, f"{out_dir}/annotated_csv/{name}")
+        return written
 
     # The feeds are independent: their audits run as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
@@ -81,3 +90,16 @@ def run_quality(
         F.size("issue_breakdown").alias("distinct_issue_types"),
         "run_order",
     ).orderBy("run_order")
+
+
+def run_quality_on_csv(spark: SparkSession, in_dir: str, out_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Run the quality job on landed CSV folders ``in_dir/<feed>/`` (any of the three feeds that exist)."""
+    feeds = {}
+    for name in RUN_ORDER:
+        try:
+            feeds[name] = read_feed_csv(spark, f"{in_dir.rstrip('/')}/{name}")
+        except AnalysisException:
+            continue
+    if not feeds:
+        raise ValueError(f"no feed folders under {in_dir}")
+    return run_quality(spark, feeds, out_dir, now, csv_copies=True)

@@ -73,3 +73,28 @@ def test_landed_csv_files_read_back_as_the_feed(spark, data_root, tmp_path):
     want = sorted(map(tuple, feed.where(feed.source_file.isin(files)).select(*text_columns).collect()), key=repr)
     got = sorted(map(tuple, back.select(*text_columns).collect()), key=repr)
     assert got == want
+
+
+def test_quality_job_on_landed_csv_matches_table_input(spark, data_root, tmp_path):
+    tables = os.path.join(data_root, "sf0.001")
+    landing = tmp_path / "landing"
+    subsets = {}
+    for feed in ("delivery_reports", "funding_reports"):
+        lines = read_table(spark, tables, feed)
+        names = [r.source_file for r in lines.select("source_file").distinct().orderBy("source_file").limit(12).collect()]
+        subsets[feed] = lines.where(lines.source_file.isin(names))
+        for name in names:
+            part = lines.where(lines.source_file == name).orderBy("line_no").drop("source_file", "line_no", "received_at", "reported_at")
+            folder = str(tmp_path / "parts" / feed / name)
+            csv_sink(part.coalesce(1), folder)
+            (landing / feed).mkdir(parents=True, exist_ok=True)
+            written = [f for f in os.listdir(folder) if f.startswith("part-")][0]
+            os.link(os.path.join(folder, written), landing / feed / name)
+    from_csv = quality_run.run_quality_on_csv(spark, str(landing), str(tmp_path / "out_csv"))
+    from_tables = quality_run.run_quality(
+        spark, subsets, str(tmp_path / "out_tables"))
+    key = ["table_name", "total_records", "total_issues", "quality_score_pct"]
+    # Arrival order differs (landing time versus recorded time), so only order-free figures are compared
+    # for the delivery feed; the funding feed has no order-dependent rule.
+    assert sorted(map(tuple, from_csv.select(*key).collect())) == sorted(map(tuple, from_tables.select(*key).collect()))
+    assert os.path.isdir(tmp_path / "out_csv" / "annotated_csv" / "delivery_reports")
