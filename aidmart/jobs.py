@@ -375,3 +375,11 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
 def calendar_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The time dimension for every year with planned deliveries."""
     return derive.calendar_for_dates(read_table(spark, tables_dir, "aid_distributions"))
+
+
+def data_quality_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One monitoring row per table: size, issue or flag rate, repeated keys, worst missing column and freshness."""
+    return dashboards.data_quality_dashboard(
+        {name: read_table(spark, tables_dir, name) for name in WAREHOUSE},
+        {name: read_table(spark, tables_dir, name) for name in FEEDS},
+    )

@@ -315,3 +315,85 @@ def missing_value_profile(tables: dict[str, DataFrame]) -> DataFrame:
             )
         )
     return reduce(lambda a, b: a.unionByName(b), profiles)
+
+
+def data_quality_dashboard(
+    warehouse: dict[str, DataFrame],
+    feeds: dict[str, DataFrame],
+    now: dt.datetime = FRESHNESS_NOW,
+    max_age_hours: float = MAX_AGE_HOURS,
+) -> DataFrame:
+    """One monitoring row per table: size, issue or flag rate, repeated keys, worst missing column and freshness.
+
+    Raw feeds report their audit (issues, issue-based score, repeated delivery ids);
+    typed tables report flagged rows where they carry a flag, repeated primary-key
+    values, and load freshness for the facts. Every figure is an aggregate of one
+    table, so the tables are summarised independently and joined on the name.
+    """
+    from aidmart.plans import checks, quality
+
+    audited_feeds = {name: quality.AUDITS[name](df) for name, df in feeds.items()}
+    feed_scores = quality.quality_scores(audited_feeds).select(
+        "table_name",
+        F.lit("feed").alias("kind"),
+        F.col("total_records").alias("records"),
+        F.col("total_issues").alias("problems"),
+        F.col("quality_score_pct").alias("quality_pct"),
+    )
+    repeated_ids = (
+        quality.issue_breakdown(quality.issue_log(audited_feeds, with_detail=False))
+        .where(F.col("issue_type") == "duplicate_id")
+        .select("table_name", F.col("issue_count").alias("repeated_keys"))
+    )
+    typed = []
+    for name, df in warehouse.items():
+        flagged = F.sum(F.when(F.col("data_quality_flag"), 1).otherwise(0)) if "data_quality_flag" in df.columns else F.lit(0)
+        kind = "fact" if name in ("aid_distributions", "health_visits", "funding_records") else "dimension"
+        typed.append(
+            df.agg(F.count(F.lit(1)).alias("records"), flagged.cast("bigint").alias("problems")).select(
+                F.lit(name).alias("table_name"),
+                F.lit(kind).alias("kind"),
+                "records",
+                "problems",
+                F.lit(None).cast("double").alias("quality_pct"),
+            )
+        )
+    sizes = reduce(lambda a, b: a.unionByName(b), typed).withColumn(
+        "quality_pct", percent_of(F.col("records") - F.col("problems"), F.col("records"))
+    )
+    key_repeats = (
+        checks.duplicate_key_violations({n: warehouse[n] for n in warehouse if n in checks.UNIQUE_KEYS})
+        .groupBy("table_name", "key_column")
+        .agg(F.sum(F.col("occurrences") - 1).alias("extra"))
+        .groupBy("table_name")
+        .agg(F.max("extra").cast("bigint").alias("repeated_keys"))
+    )
+    profile = missing_value_profile({**warehouse, **feeds})
+    worst_missing = profile.groupBy("table_name").agg(
+        F.max_by("column_name", F.struct("missing_pct", F.col("column_name"))).alias("worst_missing_column"),
+        F.max("missing_pct").alias("worst_missing_pct"),
+    )
+    facts = {n: warehouse[n] for n in ("aid_distributions", "health_visits", "funding_records") if n in warehouse}
+    freshness = data_freshness(facts, now, max_age_hours).select("table_name", "last_loaded_at", "is_stale") if facts else None
+    board = (
+        feed_scores.unionByName(sizes)
+        .join(repeated_ids.unionByName(key_repeats), "table_name", "left")
+        .join(worst_missing, "table_name", "left")
+    )
+    if freshness is not None:
+        board = board.join(freshness, "table_name", "left")
+    else:
+        board = board.withColumns({"last_loaded_at": F.lit(None).cast("timestamp_ntz"), "is_stale": F.lit(None).cast("boolean")})
+    return board.select(
+        "table_name",
+        "kind",
+        "records",
+        "problems",
+        "quality_pct",
+        F.coalesce(F.col("repeated_keys"), F.lit(0)).cast("bigint").alias("repeated_keys"),
+        "worst_missing_column",
+        "worst_missing_pct",
+        "last_loaded_at",
+        "is_stale",
+    )
+

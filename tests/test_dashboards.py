@@ -72,3 +72,25 @@ def test_freshness_does_not_depend_on_session_time_zone(spark, data_root):
         assert_matches_sql(jobs.data_freshness(spark, tables), tables, reference_sql("data_freshness"))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_data_quality_dashboard_agrees_with_its_parts(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    board = {r.table_name: r for r in jobs.data_quality_dashboard(spark, tables).collect()}
+    assert len(board) == 10
+    for r in jobs.quality_scores(spark, tables).collect():
+        row = board[r.table_name]
+        assert (row.kind, row.records, row.problems, row.quality_pct) == ("feed", r.total_records, r.total_issues, r.quality_score_pct)
+    duplicates = jobs.duplicate_delivery_ids(spark, tables).count()
+    assert board["delivery_reports"].repeated_keys == duplicates
+    _, rows = duckdb_rows(tables, "SELECT COUNT(*) - COUNT(DISTINCT distribution_id), COUNT(*), "
+                                  "COUNT(*) FILTER (WHERE data_quality_flag) FROM aid_distributions")
+    extra_ids, records, flagged = rows[0]
+    aid = board["aid_distributions"]
+    assert aid.kind == "fact" and aid.records == records and aid.problems == flagged and aid.repeated_keys == extra_ids
+    worst = {}
+    for r in jobs.missing_value_profile(spark, tables).collect():
+        if r.missing_pct is not None and r.missing_pct > worst.get(r.table_name, -1.0):
+            worst[r.table_name] = r.missing_pct
+    assert {n: board[n].worst_missing_pct for n in worst} == worst
+    assert board["camps"].last_loaded_at is None and board["aid_distributions"].last_loaded_at is not None
