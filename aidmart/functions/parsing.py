@@ -6,6 +6,8 @@ text is a usable number or date; they never raise, so one bad cell cannot fail a
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,11 +76,21 @@ def with_parsed_numbers(df: DataFrame, fields: dict[str, str], prefix: str = "_p
     read the value several times reuse it instead of repeating the whole parse
     (which keeps the generated code small).
     """
-    text = {n: F.col(f"{prefix}{n}_txt") for n in fields}
-    df = df.withColumns({f"{prefix}{n}_txt": number_text(F.col(c)) for n, c in fields.items()})
-    df = df.withColumns({f"{prefix}{n}_num": F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double")) for n, t in text.items()})
+    texts, numbers, parts = _number_stages(tuple(fields.items()), prefix)
+    df = df.withColumns(texts).withColumns(numbers).withColumns(parts)
+    return df.drop(*[f"{prefix}{n}_txt" for n in fields], *[f"{prefix}{n}_num" for n in fields])
+
+
+@lru_cache(maxsize=None)
+def _number_stages(fields: tuple[tuple[str, str], ...], prefix: str) -> tuple[dict, dict, dict]:
+    """The three projections of :func:`with_parsed_numbers`, built once per field list (they refer to columns by name)."""
+    texts = {f"{prefix}{n}_txt": number_text(F.col(c)) for n, c in fields}
+    numbers = {}
+    for n, _ in fields:
+        t = F.col(f"{prefix}{n}_txt")
+        numbers[f"{prefix}{n}_num"] = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
     parts = {}
-    for n in fields:
+    for n, _ in fields:
         num = F.col(f"{prefix}{n}_num")
         error = (
             F.when(num.isNull() | (F.abs(num) == F.lit(float("inf"))), F.lit(NON_NUMERIC))
@@ -87,7 +99,7 @@ def with_parsed_numbers(df: DataFrame, fields: dict[str, str], prefix: str = "_p
         )
         parts[f"{prefix}{n}_err"] = error
         parts[f"{prefix}{n}_val"] = F.when(error.isNull(), F.when(num == 0, F.lit(0.0)).otherwise(num))
-    return df.withColumns(parts).drop(*[f"{prefix}{n}_txt" for n in fields], *[f"{prefix}{n}_num" for n in fields])
+    return texts, numbers, parts
 
 
 def with_parsed_dates(df: DataFrame, fields: dict[str, str], prefix: str = "_p_") -> DataFrame:

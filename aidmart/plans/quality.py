@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -134,8 +134,12 @@ def prepare_deliveries(df: DataFrame) -> DataFrame:
     return with_parsed_dates(df, {"planned_date": "planned_date", "actual_date": "actual_date"}, TEMP_PREFIX)
 
 
+@lru_cache(maxsize=None)
 def delivery_rules(max_date: dt.date = MAX_VALID_DATE, outlier: int = QUANTITY_OUTLIER) -> list[tuple[str, Column]]:
-    """The delivery rules in evaluation order, over :func:`prepare_deliveries` columns and ``is_repeat``."""
+    """The delivery rules in evaluation order, over :func:`prepare_deliveries` columns and ``is_repeat``.
+
+    Rules refer to columns by name only, so the expressions are built once and reused by every plan.
+    """
     qty, qty_error, cost_error = F.col("_p_qty_val"), F.col("_p_qty_err"), F.col("_p_cost_err")
     rules: list[tuple[str, Column]] = [("duplicate", F.col("is_repeat"))]
     rules += [(f"null_{field}", is_blank(F.col(field))) for field in CRITICAL_DELIVERY_FIELDS]
@@ -177,6 +181,7 @@ def prepare_beneficiaries(df: DataFrame) -> DataFrame:
     return with_parsed_dates(df, {"dob": "date_of_birth"}, TEMP_PREFIX)
 
 
+@lru_cache(maxsize=None)
 def beneficiary_rules() -> list[tuple[str, Column]]:
     """The beneficiary update rules in evaluation order, over :func:`prepare_beneficiaries` columns."""
     age, age_error = F.col("_p_age_val"), F.col("_p_age_err")
@@ -204,6 +209,7 @@ def prepare_funding(df: DataFrame) -> DataFrame:
     )
 
 
+@lru_cache(maxsize=None)
 def funding_rules() -> list[tuple[str, Column]]:
     """The funding report rules over :func:`prepare_funding` columns; an unreadable amount suppresses the tolerance checks."""
     pledged, received, utilised = F.col("_p_pledged_val"), F.col("_p_received_val"), F.col("_p_utilised_val")
@@ -270,7 +276,9 @@ def normalize_dates(lines: DataFrame) -> DataFrame:
 # Issue log, details and report
 
 
-def _delivery_detail(code: Column, max_date: dt.date = MAX_VALID_DATE, outlier: int = QUANTITY_OUTLIER) -> Column:
+@lru_cache(maxsize=None)
+def _delivery_detail(max_date: dt.date = MAX_VALID_DATE, outlier: int = QUANTITY_OUTLIER) -> Column:
+    code = F.col("code")
     detail = F.when(code == "duplicate", F.concat(F.lit("ID "), raw_text(F.col("distribution_id")), F.lit(" appears more than once")))
     detail = detail.when(code.startswith("null_"), F.concat(F.lit("Field '"), F.substring(code, 6, 100), F.lit("' is empty")))
     detail = detail.when(code == "bad_qty", F.concat(F.lit("qty="), raw_text(F.col("quantity_distributed"))))
@@ -284,7 +292,9 @@ def _delivery_detail(code: Column, max_date: dt.date = MAX_VALID_DATE, outlier:
     return detail.when(code == "bad_status", F.concat(F.lit("status='"), raw_text(F.col("delivery_status")), F.lit("'")))
 
 
-def _beneficiary_detail(code: Column) -> Column:
+@lru_cache(maxsize=None)
+def _beneficiary_detail() -> Column:
+    code = F.col("code")
     return (
         F.when(code == "bad_id_format", F.concat(F.lit("id='"), raw_text(F.col("beneficiary_id")), F.lit("'")))
         .when(code == "bad_age", F.concat(F.lit("age='"), raw_text(F.col("age")), F.lit("'")))
@@ -294,7 +304,9 @@ def _beneficiary_detail(code: Column) -> Column:
     )
 
 
-def _funding_detail(code: Column) -> Column:
+@lru_cache(maxsize=None)
+def _funding_detail() -> Column:
+    code = F.col("code")
     return (
         F.when(code == "bad_amounts", F.concat(F.lit("pledge="), raw_text(F.col("pledged_amount_usd"))))
         .when(code == "received_gt_pledged", F.concat(F.lit("rcvd="), F.col("_p_received_text"), F.lit(">pledged="), F.col("_p_pledged_text")))
@@ -349,7 +361,7 @@ def feed_issue_log(audited: DataFrame, table_name: str, with_detail: bool = True
         exploded = exploded.withColumns(
             {f"_p_{n}_text": double_text(F.col(f"_p_{n}_val")) for n in _PRINTED_NUMBERS[table_name]}
         )
-        columns.append(_DETAILS[table_name](F.col("code")).alias("detail"))
+        columns.append(_DETAILS[table_name]().alias("detail"))
     return exploded.select(*columns)
 
 
