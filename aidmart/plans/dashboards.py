@@ -59,15 +59,17 @@ def executive_kpis(aid: DataFrame, beneficiaries: DataFrame, funding: DataFrame)
     per-year rows are joined NULL-safely on year and roll-up level.
     """
     people = beneficiaries.select("beneficiary_sk", "beneficiary_id")
-    aid_by_year = (
+    # Spend per (year, person) first, so the roll-up expands distinct pairs rather than deliveries.
+    per_person_year = (
         aid.select("beneficiary_sk", "total_cost_usd", F.year("planned_date").alias("year"))
         .join(people, "beneficiary_sk", "left")
-        .rollup("year")
-        .agg(
-            F.countDistinct("beneficiary_id").alias("people_reached"),
-            F.sum("total_cost_usd").alias("aid_spend_usd"),
-            F.grouping("year").alias("overall"),
-        )
+        .groupBy("year", "beneficiary_id")
+        .agg(F.sum("total_cost_usd").alias("spend"))
+    )
+    aid_by_year = per_person_year.rollup("year").agg(
+        F.countDistinct("beneficiary_id").alias("people_reached"),
+        F.sum("spend").cast("decimal(28,2)").alias("aid_spend_usd"),
+        F.grouping("year").alias("overall"),
     )
     funding_by_year = (
         funding.select(F.year("pledge_date").alias("year"), "received_amount_usd", "utilised_amount_usd")
@@ -114,16 +116,22 @@ def regional_performance(aid: DataFrame, camps: DataFrame, threshold: int = LATE
         "location_sk", "beneficiary_sk", "total_cost_usd",
         (delay_days(F.col("actual_date"), F.col("planned_date")) > F.lit(threshold)).alias("late"),
     ).join(camps.select("location_sk", "camp_name", "country", "region"), "location_sk")
+    # One row per (site, person) first: the roll-up then expands distinct pairs, not every delivery.
+    pairs = deliveries.groupBy("region", "country", "location_sk", "camp_name", "beneficiary_sk").agg(
+        F.sum("total_cost_usd").alias("spend"),
+        F.count_if(F.col("late")).alias("late_n"),
+        F.count(F.lit(1)).alias("rows"),
+    )
     grain = F.grouping_id("region", "country", "location_sk", "camp_name")
-    rolled = deliveries.groupingSets(
+    rolled = pairs.groupingSets(
         [["region", "country", "location_sk", "camp_name"], ["region", "country"], ["region"], []],
         "region", "country", "location_sk", "camp_name",
     ).agg(
         grain.alias("gid"),
-        F.sum("total_cost_usd").alias("spend_usd"),
+        F.sum("spend").cast("decimal(28,2)").alias("spend_usd"),
         F.countDistinct("beneficiary_sk").alias("reach"),
-        F.count_if(F.col("late")).alias("late_n"),
-        F.count(F.lit(1)).alias("rows"),
+        F.sum("late_n").alias("late_n"),
+        F.sum("rows").alias("rows"),
     )
     level = F.when(F.col("gid") == 0, "site").when(F.col("gid") == 3, "country").when(F.col("gid") == 7, "region").otherwise("all")
     return rolled.select(
