@@ -340,19 +340,28 @@ def data_quality_dashboard(
     """
     from aidmart.plans import checks, quality
 
-    audited_feeds = {name: quality.AUDITS[name](df) for name, df in feeds.items()}
-    feed_scores = quality.quality_scores(audited_feeds).select(
-        "table_name",
-        F.lit("feed").alias("kind"),
-        F.col("total_records").alias("records"),
-        F.col("total_issues").alias("problems"),
-        F.col("quality_score_pct").alias("quality_pct"),
-    )
-    repeated_ids = (
-        quality.issue_breakdown(quality.issue_log(audited_feeds, with_detail=False))
-        .where(F.col("issue_type") == "duplicate_id")
-        .select("table_name", F.col("issue_count").alias("repeated_keys"))
-    )
+    feed_rows = []
+    for name, df in feeds.items():
+        spec = quality.FEED_SPECS[name]
+        audited = quality.AUDITS[name](df)
+        # Records, issues and repeated ids of a feed come from one pass over its audit.
+        totals = audited.agg(
+            F.count(F.lit(1)).alias("records"),
+            F.coalesce(F.sum("issue_count"), F.lit(0)).cast("bigint").alias("problems"),
+            F.count_if(F.col(spec.codes_column).startswith("duplicate")).alias("repeated_keys"),
+        )
+        records = F.greatest(F.col("records"), F.lit(1))
+        feed_rows.append(
+            totals.select(
+                F.lit(name).alias("table_name"),
+                F.lit("feed").alias("kind"),
+                "records",
+                "problems",
+                half_up_ratio((records - F.col("problems")) * F.lit(100), records, 2).alias("quality_pct"),
+                "repeated_keys",
+            )
+        )
+    feed_scores = reduce(lambda a, b: a.unionByName(b), feed_rows)
     typed = []
     for name, df in warehouse.items():
         flagged = F.sum(F.when(F.col("data_quality_flag"), 1).otherwise(0)) if "data_quality_flag" in df.columns else F.lit(0)
@@ -384,8 +393,7 @@ def data_quality_dashboard(
     facts = {n: warehouse[n] for n in ("aid_distributions", "health_visits", "funding_records") if n in warehouse}
     freshness = data_freshness(facts, now, max_age_hours).select("table_name", "last_loaded_at", "is_stale") if facts else None
     board = (
-        feed_scores.unionByName(sizes)
-        .join(repeated_ids.unionByName(key_repeats), "table_name", "left")
+        feed_scores.unionByName(sizes.join(key_repeats, "table_name", "left"))
         .join(worst_missing, "table_name", "left")
     )
     if freshness is not None:
