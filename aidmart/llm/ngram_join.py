@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aidmart.llm.blocks import bucket_count, pack, unpack
 from aidmart.llm.components import connected_components
 from aidmart.llm.words import by_bytes, mix, shingle_sets, split_words
 from aidmart.operators.staging import Staging
@@ -31,6 +32,9 @@ from aidmart.operators.staging import Staging
 # tasks. At most 1 / COMMON_SHARE times the mean set size of shingles can be that common.
 COMMON_SHARE = 0.01
 
+_ROW = {"shingle": np.int64, "class": np.int64, "n": np.int64, "docs": np.int64}
+_BLOCK = "bucket long, shingle binary, class binary, n binary, docs binary"
+
 
 def _signature(shingles: np.ndarray) -> int:
     """One 64-bit value for a set of shingles."""
@@ -58,8 +62,11 @@ def _describe_sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return run
 
 
-def _list_shingles(size: int, common: dict[int, int], home: dict[int, int]):
-    """One row per shingle and class. A class occurs once per task, and a very common one only at its home document."""
+def _list_shingles(size: int, common: dict[int, int], home: dict[int, int], buckets: int):
+    """Shingles with their classes, in blocks by shingle; common shingles are dealt out by class instead.
+
+    A class occurs once per task, and a very common one only at its home document.
+    """
     known = np.array(sorted(common), np.int64)
     holders = np.array([common[h] for h in known.tolist()], np.int64)
 
@@ -78,12 +85,9 @@ def _list_shingles(size: int, common: dict[int, int], home: dict[int, int]):
             shingles = np.concatenate(sets)
             at = np.minimum(np.searchsorted(known, shingles), max(0, len(known) - 1))
             docs = np.where(known[at] == shingles, holders[at], 0) if len(known) else np.zeros(len(shingles), np.int64)
-            yield pa.record_batch({
-                "shingle": shingles,
-                "class": np.repeat(np.array(classes, np.int64), lengths),
-                "n": np.repeat(np.array(lengths, np.int32), lengths),
-                "docs": docs,
-            })
+            owner = np.repeat(np.array(classes, np.int64), lengths)
+            rows = {"shingle": shingles, "class": owner, "n": np.repeat(np.array(lengths, np.int64), lengths), "docs": docs}
+            yield pack(rows, np.where(docs > 0, owner, shingles), buckets)
 
     return run
 
@@ -101,24 +105,30 @@ def _runs(sorted_values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(sorted_values[1:] != sorted_values[:-1]) + 1, [len(sorted_values)]])
 
 
-def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop shingles of one class only; count the classes of the others."""
-    rows = _columns(batches)
-    if rows:
-        order = np.argsort(rows["shingle"])
-        edges = _runs(rows["shingle"][order])
-        count = np.empty(len(order), np.int64)
-        count[order] = np.repeat(np.diff(edges), np.diff(edges))
-        docs = np.where(rows["docs"] > 0, rows["docs"], count)
-        keep = docs > 1
-        yield pa.record_batch({"class": rows["class"][keep], "n": rows["n"][keep], "shingle": rows["shingle"][keep], "docs": docs[keep]})
+def _keep_shared(buckets: int):
+    """Drop shingles of one class only; count the classes of the others and send them on by class."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = unpack(batches, _ROW)
+        if rows:
+            order = np.argsort(rows["shingle"])
+            edges = _runs(rows["shingle"][order])
+            count = np.empty(len(order), np.int64)
+            count[order] = np.repeat(np.diff(edges), np.diff(edges))
+            rows["docs"] = np.where(rows["docs"] > 0, rows["docs"], count)
+            keep = rows["docs"] > 1
+            if keep.any():
+                rows = {name: values[keep] for name, values in rows.items()}
+                yield pack(rows, rows["class"], buckets)
+
+    return run
 
 
 def _gather_classes(percent: int):
     """Shared shingles of each class, rarest first, for classes that share enough of them to have a partner."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = _columns(batches)
+        rows = unpack(batches, _ROW)
         if not rows:
             return
         order = np.lexsort((rows["shingle"], rows["docs"], rows["class"]))
@@ -197,11 +207,10 @@ def _shared_sets(source: DataFrame, sets: DataFrame, staging: Staging, size: int
     )
     copied = sets.groupBy("class").agg(F.count("*").alias("docs"), F.min("doc_id").alias("home"))
     homes = copied.where((F.col("docs") >= max(2.0, total * COMMON_SHARE)) & F.col("class").isNotNull() & F.col("home").isNotNull()).collect()
-    lister = _list_shingles(size, {r["shingle"]: r["docs"] for r in common}, {r["class"]: r["home"] for r in homes})
-    listed = source.mapInArrow(lister, "shingle long, class long, n int, docs long")
-    task = F.when(F.col("docs") > 0, F.col("class")).otherwise(F.col("shingle"))
-    shared = listed.repartition(task).mapInArrow(_keep_shared, "class long, n int, shingle long, docs long")
-    gathered = shared.repartition("class").mapInArrow(_gather_classes(percent), "class long, n long, alone long, shared array<long>")
+    buckets = bucket_count(int(source.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    lister = _list_shingles(size, {r["shingle"]: r["docs"] for r in common}, {r["class"]: r["home"] for r in homes}, buckets)
+    shared = source.mapInArrow(lister, _BLOCK).repartition("bucket").mapInArrow(_keep_shared(buckets), _BLOCK)
+    gathered = shared.repartition("bucket").mapInArrow(_gather_classes(percent), "class long, n long, alone long, shared array<long>")
     return staging.save(gathered, "classes")
 
 

@@ -2,12 +2,51 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aidmart.llm import ngram_join
+from aidmart.llm import token_files as token_file_format
+from aidmart.llm.token_counts import count_tokens
+from aidmart.llm.url_filter import judge_urls
+from aidmart.session import scratch_dir
 from aidmart.sources.tables import read_table
 
+# Which parts of the web the crawl keeps; the longest fitting rule wins.
+CRAWL_RULES = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
+
+
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """Path of a tokenizer's file in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate components of all documents: five-word shingles, similarity of 0.75 or more."""
     return ngram_join.similar_documents(read_table(spark, tables_dir, "documents"), size=5, percent=75)
+
+
+def token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write all documents as token files with a byte-level BPE tokenizer, and describe each document from the files."""
+    out_dir = out_dir or scratch_dir(spark, "token_files")
+    docs = read_table(spark, tables_dir, "documents")
+    token_file_format.write_token_files(docs, out_dir, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=2)
+    return token_file_format.describe_token_files(spark, out_dir)
+
+
+def token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and SentencePiece tokens of every document, and whether it exceeds a context of 4,096 tokens."""
+    model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
+    return count_tokens(read_table(spark, tables_dir, "documents"), model, limit=4096)
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's URL judged by the crawl rules, with decisions carried over to aliases."""
+    return judge_urls(read_table(spark, tables_dir, "pages"), CRAWL_RULES)

@@ -1,7 +1,8 @@
 """Words of whole texts as 64-bit hashes, computed on Arrow buffers without a Python object per word.
 
 A word is a run of bytes other than space, tab, line feed, vertical tab, form feed and
-carriage return; A to Z count as a to z. A word's hash is a polynomial in its bytes,
+carriage return, unless other separators are given; A to Z count as a to z, unless the case
+matters. A word's hash is a polynomial in its bytes,
 read off one running sum over the buffer, so the cost is a few vector operations per
 byte, however many words there are.
 """
@@ -32,11 +33,9 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[list(WHITE_SPACE)] = True
-_FOLDED = np.arange(256)
-_FOLDED[65:91] += 32
-_BYTE_CODES = mix((_FOLDED + 1).astype(np.uint64) * np.uint64(_BASE))
+_EXACT_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_FOLDED_CODES = _EXACT_CODES.copy()
+_FOLDED_CODES[65:91] = _EXACT_CODES[97:123]
 
 
 def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,8 +63,8 @@ class Words:
         return len(self.starts)
 
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Hashes of any ascending byte spans, equal to the word hash of the same bytes."""
-        return _hash_spans(self.data, starts, ends)
+        """Hashes of any ascending byte spans, equal to the hash of a word of the same bytes when case does not matter."""
+        return _hash_spans(self.data, starts, ends, _FOLDED_CODES)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +78,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> np.ndarray:
     hashes = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):
@@ -88,17 +87,19 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         last = ends[at:stop].max()
         power, inverse = _POWERS if last - first <= 2 * _BLOCK else _powers(int(last - first))
         sums = np.zeros(last - first + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data[first:last]] * power[: last - first], out=sums[1:])
+        np.cumsum(codes[data[first:last]] * power[: last - first], out=sums[1:])
         a, b = starts[at:stop] - first, ends[at:stop] - first
         hashes[at:stop] = (sums[b] - sums[a]) * inverse[a] + (b - a).astype(np.uint64)
         at = stop
     return mix(hashes)
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, match_case: bool = False) -> Words:
     """Words of every text of an Arrow string column."""
     data, offsets = text_bytes(texts)
-    inside = ~_IS_SPACE[data]
+    outside = np.zeros(256, bool)
+    outside[list(separators)] = True
+    inside = ~outside[data]
     edges = offsets[:-1][offsets[:-1] < len(data)]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
@@ -107,7 +108,8 @@ def split_words(texts: pa.Array) -> Words:
     inner = edges[edges > 0]
     last[inner - 1] = inside[inner - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    return Words(data, starts, ends, np.searchsorted(starts, offsets), _hash_spans(data, starts, ends))
+    hashes = _hash_spans(data, starts, ends, _EXACT_CODES if match_case else _FOLDED_CODES)
+    return Words(data, starts, ends, np.searchsorted(starts, offsets), hashes)
 
 
 def shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
