@@ -269,3 +269,15 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75, staging
     labels = staging.save(rooted.join(smallest, "root").select("class", "component_id"), "labels")
     joined = sets.join(labels, "class", "left")
     return joined.select("doc_id", "n_shingles", F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
+    """The rows of ``docs``, with all columns, that name their component in :func:`similar_documents`.
+
+    Of rows with one ``doc_id`` a single row stays. Rows without an id cannot be named; they stay
+    once for each text.
+    """
+    found = similar_documents(docs, size, percent)
+    firsts = found.where("doc_id = component_id").select("doc_id").distinct()
+    named = docs.join(firsts, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return named.union(docs.where("doc_id is null").dropDuplicates(["text"]))

@@ -5,9 +5,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aidmart.llm import ngram_join
 from aidmart.llm import token_files as token_file_format
+from aidmart.llm.decontamination import find_leaks
+from aidmart.llm.personal_data import find_personal_data, train_span_model
+from aidmart.llm.piece_trie import encode_documents
+from aidmart.llm.quality import grade_documents, train_grades
 from aidmart.llm.token_counts import count_tokens
 from aidmart.llm.url_filter import judge_urls
 from aidmart.session import scratch_dir
@@ -50,3 +55,31 @@ def token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's URL judged by the crawl rules, with decisions carried over to aliases."""
     return judge_urls(read_table(spark, tables_dir, "pages"), CRAWL_RULES)
+
+
+def document_ratings(labels: DataFrame) -> DataFrame:
+    """Graded ratings: 0 for low quality, 1 for good quality but toxic, 2 for good and clean."""
+    return labels.select("doc_id", (F.col("quality") * (2 - F.col("toxic"))).alias("grade"))
+
+
+def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected grade of every document, and whether it is good and clean enough to keep."""
+    docs = read_table(spark, tables_dir, "documents")
+    return grade_documents(docs, train_grades(docs, document_ratings(read_table(spark, tables_dir, "labels"))))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Email and IP addresses, payment cards and phone numbers in every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    return find_personal_data(docs, train_span_model(docs))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that documents contain."""
+    return find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document, with a check that they decode to its text."""
+    model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
+    return encode_documents(read_table(spark, tables_dir, "documents"), model)

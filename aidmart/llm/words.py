@@ -117,17 +117,17 @@ def shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
 
     A text with fewer words has one shingle, its whole word sequence; one without words has none.
     """
-    runs = _runs(words.hashes, size)
+    runs = word_runs(words.hashes, size)
     for start, end in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist()):
         count = end - start
         if count >= size:
             found = np.sort(runs[start : end - size + 1])
             yield found[np.concatenate([[True], found[1:] != found[:-1]])]
         else:
-            yield _runs(words.hashes[start:end], count) if count else runs[:0]
+            yield word_runs(words.hashes[start:end], count) if count else runs[:0]
 
 
-def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
+def word_runs(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all runs of ``size`` consecutive words."""
     count = max(0, len(hashes) - size + 1)
     total = np.full(count, np.uint64(size))
