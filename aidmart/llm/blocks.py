@@ -14,8 +14,8 @@ import pyarrow as pa
 
 
 def bucket_count(partitions: int) -> int:
-    """Several buckets per shuffle partition, so that hashing them to partitions comes out even."""
-    return 4 * partitions
+    """Two buckets per shuffle partition: enough to come out fairly even, few enough for long blocks."""
+    return 2 * partitions
 
 
 def pack(rows: dict[str, np.ndarray], keys: np.ndarray, buckets: int) -> pa.RecordBatch:

@@ -32,7 +32,7 @@ from aidmart.operators.staging import Staging
 # tasks. At most 1 / COMMON_SHARE times the mean set size of shingles can be that common.
 COMMON_SHARE = 0.01
 
-_ROW = {"shingle": np.int64, "class": np.int64, "n": np.int64, "docs": np.int64}
+_ROW = {"shingle": np.int64, "class": np.int64, "n": np.int32, "docs": np.int64}
 _BLOCK = "bucket long, shingle binary, class binary, n binary, docs binary"
 
 
@@ -86,7 +86,7 @@ def _list_shingles(size: int, common: dict[int, int], home: dict[int, int], buck
             at = np.minimum(np.searchsorted(known, shingles), max(0, len(known) - 1))
             docs = np.where(known[at] == shingles, holders[at], 0) if len(known) else np.zeros(len(shingles), np.int64)
             owner = np.repeat(np.array(classes, np.int64), lengths)
-            rows = {"shingle": shingles, "class": owner, "n": np.repeat(np.array(lengths, np.int64), lengths), "docs": docs}
+            rows = {"shingle": shingles, "class": owner, "n": np.repeat(np.array(lengths, np.int32), lengths), "docs": docs}
             yield pack(rows, np.where(docs > 0, owner, shingles), buckets)
 
     return run
