@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from aidmart.llm import ngram_join
 from aidmart.llm import token_files as token_file_format
 from aidmart.llm.decontamination import find_leaks
+from aidmart.llm.licenses import scan_licenses
 from aidmart.llm.personal_data import find_personal_data, train_span_model
 from aidmart.llm.piece_trie import encode_documents
 from aidmart.llm.quality import grade_documents, train_grades
 from aidmart.llm.token_counts import count_tokens
 from aidmart.llm.url_filter import judge_urls
+from aidmart.llm.vector_links import link_vectors
 from aidmart.session import scratch_dir
 from aidmart.sources.tables import read_table
 
@@ -83,3 +85,13 @@ def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     """SentencePiece ids of every document, with a check that they decode to its text."""
     model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
     return encode_documents(read_table(spark, tables_dir, "documents"), model)
+
+
+def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate components of all embeddings: cosine of 0.9 or more."""
+    return link_vectors(read_table(spark, tables_dir, "embeddings"), threshold=0.9)
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices in all documents, with the part of the notice that matches and where it stands."""
+    return scan_licenses(read_table(spark, tables_dir, "documents"))
