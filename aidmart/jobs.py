@@ -180,8 +180,7 @@ def quarantine_split(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Write loadable and quarantined delivery lines to two tables, then list each line's destination."""
     out_dir = out_dir or scratch_dir(spark, "quarantine_split")
     audited = quality.audit_deliveries(read_table(spark, tables_dir, "delivery_reports"))
-    quality.write_quarantine_split(audited, out_dir)
-    return spark.read.parquet(out_dir).select("source_file", "line_no", "destination", "quality_issue_codes")
+    return quality.write_quarantine_split(audited, out_dir).select("source_file", "line_no", "destination", "quality_issue_codes")
 
 
 def current_beneficiaries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,7 +334,7 @@ def aid_fact_load(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     out_dir = out_dir or scratch_dir(spark, "aid_fact_load")
     dimensions = {name: read_table(spark, tables_dir, name) for name in ("camps", "aid_programs", "beneficiaries")}
     result = loading.load_aid_fact(read_table(spark, tables_dir, "delivery_reports"), out_dir, dimensions=dimensions)
-    return spark.read.parquet(result.fact_path).select(
+    return result.fact.select(
         "distribution_sk", "distribution_id", "beneficiary_sk", "location_sk", "program_sk", "time_sk", "aid_type",
         "quantity_distributed", "total_cost_usd", "planned_date", "actual_date", "delay_days", "delivery_status",
         "beneficiary_confirmed", "data_quality_flag",
@@ -346,7 +345,7 @@ def funding_fact_load(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Load clean funding report lines into the funding fact (with quarantine) and return the loaded rows."""
     out_dir = out_dir or scratch_dir(spark, "funding_fact_load")
     result = loading.load_funding_fact(read_table(spark, tables_dir, "funding_reports"), out_dir)
-    return spark.read.parquet(result.fact_path).select(
+    return result.fact.select(
         "funding_sk", "funding_id", "donor_sk", "program_sk", "location_sk", "pledge_date", "pledged_amount_usd",
         "received_amount_usd", "utilised_amount_usd", "balance_usd", "utilisation_rate_pct", "fiscal_year", "grant_code", "currency",
     )

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aidmart.operators.staging import Staging
 from aidmart.session import checkpoint_root
 
 
@@ -27,14 +28,20 @@ def mark_repeats(df: DataFrame, key: Column, order: Column, flag: str = "is_repe
     """Add ``flag``: true when a line with the same ``key`` comes earlier in ``order``.
 
     The first occurrence per key is a partial aggregate (combined before the
-    shuffle), then joined back on the key; adaptive execution splits a hot key's
-    partition on the line side of that join. ``key`` must not be NULL (coalesce it).
+    shuffle). Keys that repeat are staged as a table and joined back: a join with a
+    plain scan, unlike one with an aggregate, lets adaptive execution spread a hot
+    key's lines over many tasks. ``key`` must not be NULL (coalesce it).
     With ``with_first`` the first line's order and the key's line count are kept as
     ``first_order`` and ``key_lines``.
     """
     keyed = df.withColumn("_key", key).withColumn("_order", order)
     firsts = keyed.groupBy("_key").agg(F.min("_order").alias("first_order"), F.count(F.lit(1)).alias("key_lines"))
-    marked = keyed.join(firsts, "_key").withColumn(flag, F.col("_order") > F.col("first_order"))
+    repeated = Staging(df.sparkSession, "repeated_keys").save(firsts.where("key_lines > 1"), "keys")
+    marked = keyed.join(repeated, "_key", "left").withColumns({
+        "first_order": F.coalesce("first_order", "_order"),
+        "key_lines": F.coalesce("key_lines", F.lit(1)),
+    })
+    marked = marked.withColumn(flag, F.col("_order") > F.col("first_order"))
     if not with_first:
         marked = marked.drop("first_order", "key_lines")
     return marked.drop("_order")

@@ -51,6 +51,12 @@ def data_freshness(facts: dict[str, DataFrame], now: dt.datetime = FRESHNESS_NOW
     return reduce(lambda a, b: a.unionByName(b), rows)
 
 
+def _with_overall_row(rolled: DataFrame, **keys: int | None) -> DataFrame:
+    """``rolled`` with a row for these keys also when its facts are empty; ``keys`` names all key columns."""
+    row = rolled.sparkSession.range(1).select(*[F.lit(keys.get(f.name)).cast(f.dataType).alias(f.name) for f in rolled.schema])
+    return rolled.unionByName(row).groupBy(*keys).agg(*[F.max(c).alias(c) for c in rolled.columns if c not in keys])
+
+
 def executive_kpis(aid: DataFrame, beneficiaries: DataFrame, funding: DataFrame) -> DataFrame:
     """People reached, aid spend and funding received against utilised, per year and overall (year NULL).
 
@@ -85,7 +91,7 @@ def executive_kpis(aid: DataFrame, beneficiaries: DataFrame, funding: DataFrame)
         kept = rolled.where((F.col("overall") == 1) | F.col("year").isNotNull())
         return kept.withColumn("_year_key", F.when(F.col("overall") == 1, F.lit(-1)).otherwise(F.col("year"))).drop("year", "overall")
 
-    joined = keyed(aid_by_year).join(keyed(funding_by_year), "_year_key", "full")
+    joined = _with_overall_row(keyed(aid_by_year), _year_key=-1).join(keyed(funding_by_year), "_year_key", "full")
     return joined.select(
         F.when(F.col("_year_key") >= 0, F.col("_year_key")).cast("int").alias("year"),
         F.coalesce(F.col("people_reached"), F.lit(0)).cast("bigint").alias("people_reached"),
@@ -133,6 +139,8 @@ def regional_performance(aid: DataFrame, camps: DataFrame, threshold: int = LATE
         F.sum("late_n").alias("late_n"),
         F.sum("rows").alias("rows"),
     )
+    rolled = _with_overall_row(rolled, gid=15, region=None, country=None, location_sk=None, camp_name=None)
+    rolled = rolled.withColumn("reach", F.coalesce("reach", F.lit(0)))
     level = F.when(F.col("gid") == 0, "site").when(F.col("gid") == 3, "country").when(F.col("gid") == 7, "region").otherwise("all")
     return rolled.select(
         level.alias("level"),

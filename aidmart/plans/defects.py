@@ -33,7 +33,7 @@ def inject_defects(aid: DataFrame, n_bad: int = 500, n_clean: int = 200, seed: i
     kind = F.element_at(kinds, (F.pmod(F.xxhash64("_sk", F.lit(seed + 1)), F.lit(len(DEFECTS))) + 1).cast("int"))
     sampled = sampled.withColumn("injected_issue", kind)
     issue = F.col("injected_issue")
-    negative = F.concat(F.lit("-"), F.abs(F.col("quantity_distributed").cast("int")).cast("string"))
+    negative = (-F.abs(F.col("quantity_distributed").cast("int"))).cast("string")
     bad = sampled.withColumns(
         {
             "beneficiary_sk": F.when(issue == "missing_ben", F.lit("")).otherwise(F.col("beneficiary_sk")),

@@ -446,11 +446,17 @@ def quarantine_split(audited: DataFrame, codes_column: str = "quality_issue_code
     return audited.withColumn("destination", destination)
 
 
-def write_quarantine_split(audited: DataFrame, out_dir: str, codes_column: str = "quality_issue_codes") -> tuple[str, str]:
-    """Write loadable and quarantined lines, with all input columns, as two tables under ``out_dir``.
+def write_quarantine_split(audited: DataFrame, out_dir: str, codes_column: str = "quality_issue_codes") -> DataFrame:
+    """Write loadable and quarantined lines, with all input columns, as two tables under ``out_dir``; return both with their ``destination``.
 
     One pass over the audited lines writes both, as the ``destination=load`` and
-    ``destination=quarantine`` folders.
+    ``destination=quarantine`` folders. A table without lines is written empty.
     """
-    quarantine_split(audited, codes_column).write.mode("overwrite").partitionBy("destination").parquet(out_dir)
-    return f"{out_dir}/destination=load", f"{out_dir}/destination=quarantine"
+    split = quarantine_split(audited, codes_column)
+    split.write.mode("overwrite").partitionBy("destination").parquet(out_dir)
+    written = audited.sparkSession.read.schema(split.schema).parquet(out_dir)
+    filled = {r["destination"] for r in written.select("destination").distinct().collect()}
+    for name in {"load", "quarantine"} - filled:
+        none = audited.sparkSession.createDataFrame([], audited.schema)
+        none.write.mode("overwrite").parquet(f"{out_dir}/destination={name}")
+    return written

@@ -8,9 +8,9 @@ a lost executor never re-runs the audits.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,14 +92,9 @@ def run_quality(
     ).orderBy("run_order")
 
 
-def run_quality_on_csv(spark: SparkSession, in_dir: str, out_dir: str, now: dt.datetime | None = None) -> DataFrame:
-    """Run the quality job on landed CSV folders ``in_dir/<feed>/`` (any of the three feeds that exist)."""
-    feeds = {}
-    for name in RUN_ORDER:
-        try:
-            feeds[name] = read_feed_csv(spark, f"{in_dir.rstrip('/')}/{name}")
-        except AnalysisException:
-            continue
-    if not feeds:
-        raise ValueError(f"no feed folders under {in_dir}")
+def run_quality_on_csv(
+    spark: SparkSession, in_dir: str, out_dir: str, now: dt.datetime | None = None, names: Sequence[str] = tuple(RUN_ORDER)
+) -> DataFrame:
+    """Run the quality job on the landed CSV folders ``in_dir/<feed>/`` of all ``names``; an absent folder is an error."""
+    feeds = {name: read_feed_csv(spark, f"{in_dir.rstrip('/')}/{name}") for name in names}
     return run_quality(spark, feeds, out_dir, now, csv_copies=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Settings every aidmart job relies on. Timestamps in the tables are stored
@@ -18,12 +19,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "aidmart") -> SparkSession:
-    """Create (or reuse) a session with the settings above; meant for local runs and tests."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "aidmart") -> SparkSession:
+    """Create (or reuse) a session with the settings above.
+
+    Master and shuffle partitions stay as submitted unless they are given here; a run without a master is local.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master or not SparkConf().contains("spark.master"):
+        builder = builder.master(master or "local[*]")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

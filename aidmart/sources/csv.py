@@ -16,7 +16,10 @@ from aidmart.operators.ordering import number_in_order
 # An unquoted empty field is a missing cell (NULL) and a quoted one ("") an empty string:
 # the NUL character, which never occurs in field text, is named as the NULL marker so
 # Spark stops turning empty strings into NULLs.
-_READ_OPTIONS = {"header": "true", "escape": '"', "inferSchema": "false", "mode": "PERMISSIVE", "nullValue": "\u0000"}
+# Line breaks inside quotes belong to the field. A file whose header differs from the others' is an error.
+_READ_OPTIONS = {
+    "header": "true", "escape": '"', "inferSchema": "false", "mode": "PERMISSIVE", "nullValue": "\u0000", "multiLine": "true", "enforceSchema": "false",
+}
 _WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',

@@ -80,7 +80,9 @@ def _chain(repeat_window: dt.timedelta):
 def _read_if_present(spark, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -21,7 +21,7 @@ def test_defects_are_reproducible_and_trigger_their_rules(spark, data_root):
         if r.injected_issue == "missing_ben":
             assert r.beneficiary_sk == ""
         elif r.injected_issue == "negative_qty":
-            assert r.quantity_distributed is None or r.quantity_distributed.startswith("-")
+            assert r.quantity_distributed in (None, "0") or int(r.quantity_distributed) < 0
         elif r.injected_issue == "future_date":
             assert r.actual_date == "2027-01-15"
         elif r.injected_issue == "duplicate":
@@ -36,7 +36,7 @@ def test_defects_are_reproducible_and_trigger_their_rules(spark, data_root):
     for label, code in expected.items():
         misses = audited.where(f"injected_issue = '{label}' AND NOT quality_issue_codes LIKE '%{code}%'").count()
         assert misses == 0, label
-    assert audited.where("injected_issue = 'negative_qty' AND quantity_distributed NOT LIKE '-0' AND quantity_distributed IS NOT NULL "
+    assert audited.where("injected_issue = 'negative_qty' AND quantity_distributed <> '0' AND quantity_distributed IS NOT NULL "
                          "AND NOT quality_issue_codes LIKE '%bad_qty%'").count() == 0
 
 

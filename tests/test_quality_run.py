@@ -5,6 +5,9 @@ import glob
 import json
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from aidmart import jobs
 from aidmart.plans import quality_run, reference_sql
 from aidmart.sources.csv import csv_scan_raw, csv_sink
@@ -90,7 +93,9 @@ def test_quality_job_on_landed_csv_matches_table_input(spark, data_root, tmp_pat
             (landing / feed).mkdir(parents=True, exist_ok=True)
             written = [f for f in os.listdir(folder) if f.startswith("part-")][0]
             os.link(os.path.join(folder, written), landing / feed / name)
-    from_csv = quality_run.run_quality_on_csv(spark, str(landing), str(tmp_path / "out_csv"))
+    with pytest.raises(AnalysisException):
+        quality_run.run_quality_on_csv(spark, str(landing), str(tmp_path / "out_absent"))
+    from_csv = quality_run.run_quality_on_csv(spark, str(landing), str(tmp_path / "out_csv"), names=list(subsets))
     from_tables = quality_run.run_quality(
         spark, subsets, str(tmp_path / "out_tables"))
     key = ["table_name", "total_records", "total_issues", "quality_score_pct"]
