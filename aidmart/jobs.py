@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aidmart.plans import checks, dashboards, defects, derive, history, loading, quality, quality_run, refresh, reports
+from aidmart.plans import accountability, checks, dashboards, defects, derive, history, loading, quality, quality_run, refresh, reports
 from aidmart.session import scratch_dir
 from aidmart.sources.tables import FACTS, FEEDS, WAREHOUSE, Warehouse, read_table
 
@@ -176,6 +176,11 @@ def first_report_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def funding_reports_first_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first line of each funding id in file order (running it again on its own output changes nothing)."""
+    return quality.first_funding_report_per_id(read_table(spark, tables_dir, "funding_reports")).select("funding_id", "source_file", "line_no")
+
+
 def quarantine_split(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write loadable and quarantined delivery lines to two tables, then list each line's destination."""
     out_dir = out_dir or scratch_dir(spark, "quarantine_split")
@@ -382,3 +387,22 @@ def data_quality_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
         {name: read_table(spark, tables_dir, name) for name in WAREHOUSE},
         {name: read_table(spark, tables_dir, name) for name in FEEDS},
     )
+
+
+def beneficiary_service_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aid and care received by each person over all versions, with the longest gap, to find people left unserved."""
+    tables = (read_table(spark, tables_dir, name) for name in ("beneficiaries", "aid_distributions", "health_visits"))
+    return accountability.beneficiary_service_history(*tables)
+
+
+def program_fund_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funds received and used against recorded costs per program and fiscal year, with the balance carried forward."""
+    tables = (read_table(spark, tables_dir, name) for name in ("funding_records", "aid_distributions", "health_visits", "aid_programs"))
+    return accountability.program_fund_balance(*tables)
+
+
+def country_extracts(spark: SparkSession, tables_dir: str, out_dir: str | None = None, principal: str = "GlobalAdmin") -> DataFrame:
+    """Write one dataset per country and fact that ``principal`` may receive, and list them."""
+    out_dir = out_dir or scratch_dir(spark, "country_extracts")
+    facts = {name: read_table(spark, tables_dir, name) for name in accountability.EXTRACTED_FACTS}
+    return accountability.country_extracts(facts, read_table(spark, tables_dir, "camps"), out_dir, principal)

@@ -440,6 +440,11 @@ def first_report_per_id(lines: DataFrame) -> DataFrame:
     return first_per_key(lines, delivery_repeat_key(lines), file_order(DELIVERIES.arrival_column))
 
 
+def first_funding_report_per_id(lines: DataFrame) -> DataFrame:
+    """The first line of each funding id in file order, with all its columns; a NULL id equals an empty one."""
+    return first_per_key(lines, F.coalesce("funding_id", F.lit("")), file_order(FUNDING.arrival_column))
+
+
 def quarantine_split(audited: DataFrame, codes_column: str = "quality_issue_codes") -> DataFrame:
     """Tag each audited line 'load' (no code) or 'quarantine' (at least one code)."""
     destination = F.when(F.col(codes_column) == "", F.lit("load")).otherwise(F.lit("quarantine"))
