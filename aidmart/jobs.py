@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aidmart.plans import accountability, checks, dashboards, defects, derive, history, loading, quality, quality_run, refresh, reports
+from aidmart.plans import accountability, checks, conformance, dashboards, defects, derive, history, loading, quality, quality_run, refresh, reports
 from aidmart.session import scratch_dir
 from aidmart.sources.tables import FACTS, FEEDS, WAREHOUSE, Warehouse, read_table
 
@@ -334,6 +334,12 @@ def warehouse_checks(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(path)
 
 
+def star_schema_conformance(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every typed table in star-schema form and report omitted, undeclared and ill-fitting columns."""
+    out_dir = out_dir or scratch_dir(spark, "star_schema_conformance")
+    return conformance.conform_warehouse(spark, {name: read_table(spark, tables_dir, name) for name in WAREHOUSE}, out_dir)
+
+
 def aid_fact_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load clean delivery report lines into the aid fact (with quarantine and post-load checks) and return the loaded rows."""
     out_dir = out_dir or scratch_dir(spark, "aid_fact_load")

@@ -32,7 +32,7 @@ WAREHOUSE_SCHEMAS = {
 
 # Defaults the schema gives omitted columns (the load time is the run's timestamp).
 DEFAULTS = {
-    "beneficiaries": {"is_current": True, "scd_end_date": OPEN_END},
+    "beneficiaries": {"is_current": True, "scd_end_date": OPEN_END, "biometric_verified": False, "protection_flag": False},
     "aid_distributions": {"data_quality_flag": False},
     "health_visits": {"data_quality_flag": False},
     "funding_records": {"currency": "USD", "exchange_rate": "1.0"},
@@ -57,12 +57,15 @@ def _from_text(text: Column, dtype: DataType) -> Column:
     return number_text(text).try_cast(dtype)
 
 
-def conform_table(df: DataFrame, table: str, now: dt.datetime | None = None) -> DataFrame:
-    """``df`` with exactly the warehouse columns of ``table``, in order and typed; omitted columns get defaults."""
+def conform_table(df: DataFrame, table: str, now: dt.datetime | None = None, schema: StructType | None = None) -> DataFrame:
+    """``df`` with exactly the columns of ``schema``, in order and typed; omitted columns get defaults.
+
+    Without ``schema`` these are the warehouse columns of ``table``.
+    """
     defaults = DEFAULTS.get(table, {})
     incoming = {f.name: f.dataType for f in df.schema.fields}
     columns = []
-    for field in schema_of(table).fields:
+    for field in (schema or schema_of(table)).fields:
         if field.name in incoming:
             source = F.col(field.name)
             value = _from_text(source, field.dataType) if isinstance(incoming[field.name], StringType) else source.try_cast(field.dataType)
