@@ -10,8 +10,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidmart.plans import quality
@@ -98,3 +99,27 @@ def run_quality_on_csv(
     """Run the quality job on the landed CSV folders ``in_dir/<feed>/`` of all ``names``; an absent folder is an error."""
     feeds = {name: read_feed_csv(spark, f"{in_dir.rstrip('/')}/{name}") for name in names}
     return run_quality(spark, feeds, out_dir, now, csv_copies=True)
+
+
+def audit_csv_feeds(
+    spark: SparkSession, in_dir: str, out_dir: str, now: dt.datetime | None = None, names: Sequence[str] = tuple(RUN_ORDER)
+) -> DataFrame:
+    """Run the quality job on landed CSV folders and return one row per record with its issue codes.
+
+    ``characters`` is a control total of the record as read: the code points of all its text
+    columns but the file name. It is also kept in the annotated copies.
+    """
+    feeds = {}
+    for name in names:
+        feed = read_feed_csv(spark, f"{in_dir.rstrip('/')}/{name}")
+        lengths = [F.coalesce(F.length(c), F.lit(0)) for c, kind in feed.dtypes if kind == "string" and c != "source_file"]
+        feeds[name] = feed.withColumn("characters", reduce(Column.__add__, lengths).cast("bigint"))
+    run_quality(spark, feeds, out_dir, now, csv_copies=True)
+    lines = [
+        spark.read.parquet(f"{out_dir}/annotated/{name}").select(
+            F.lit(name).alias("table_name"), "source_file", "line_no",
+            F.col(quality.FEED_SPECS[name].codes_column).alias("issue_codes"), F.col("issue_count").cast("bigint").alias("issue_count"), "characters",
+        )
+        for name in names
+    ]
+    return reduce(DataFrame.unionByName, lines)
