@@ -8,6 +8,8 @@ without one they write to a new folder under the session's checkpoint root.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aidmart.plans import accountability, checks, conformance, dashboards, defects, derive, history, loading, quality, quality_run, refresh, reports
@@ -119,9 +121,9 @@ def normalize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.normalize_dates(read_table(spark, tables_dir, "delivery_reports"))
 
 
-def audit_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Annotate every delivery report line with its issue codes, flag (0/1) and count."""
-    audited = quality.audit_deliveries(read_table(spark, tables_dir, "delivery_reports"))
+def audit_deliveries(spark: SparkSession, tables_dir: str, max_date: dt.date = quality.MAX_VALID_DATE) -> DataFrame:
+    """Annotate every delivery report line with its issue codes, flag (0/1) and count; dates after ``max_date`` are issues."""
+    audited = quality.audit_deliveries(read_table(spark, tables_dir, "delivery_reports"), max_date=max_date)
     return audited.select("source_file", "line_no", "distribution_id", "data_quality_flag", "quality_issue_codes", "issue_count")
 
 

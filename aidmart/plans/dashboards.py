@@ -372,7 +372,8 @@ def data_quality_dashboard(
     feed_scores = reduce(lambda a, b: a.unionByName(b), feed_rows)
     typed = []
     for name, df in warehouse.items():
-        flagged = F.sum(F.when(F.col("data_quality_flag"), 1).otherwise(0)) if "data_quality_flag" in df.columns else F.lit(0)
+        has_flag = "data_quality_flag" in df.columns
+        flagged = F.count_if("data_quality_flag") if has_flag else F.lit(0)
         kind = "fact" if name in ("aid_distributions", "health_visits", "funding_records") else "dimension"
         typed.append(
             df.agg(F.count(F.lit(1)).alias("records"), flagged.cast("bigint").alias("problems")).select(
@@ -380,12 +381,12 @@ def data_quality_dashboard(
                 F.lit(kind).alias("kind"),
                 "records",
                 "problems",
-                F.lit(None).cast("double").alias("quality_pct"),
+                F.lit(has_flag).alias("has_flag"),
             )
         )
-    sizes = reduce(lambda a, b: a.unionByName(b), typed).withColumn(
-        "quality_pct", percent_of(F.col("records") - F.col("problems"), F.col("records"))
-    )
+    # A table without a quality flag has no measured quality.
+    measured = F.when(F.col("has_flag"), percent_of(F.col("records") - F.col("problems"), F.col("records")))
+    sizes = reduce(lambda a, b: a.unionByName(b), typed).withColumn("quality_pct", measured).drop("has_flag")
     key_repeats = (
         checks.duplicate_key_violations({n: warehouse[n] for n in warehouse if n in checks.UNIQUE_KEYS})
         .groupBy("table_name", "key_column")

@@ -1,21 +1,20 @@
 """Scheduled refresh of every report and dashboard table, published together.
 
-Each run writes all tables into its own run folder, then a manifest, then moves the
-``_published`` marker to that run. Readers follow the marker, so they see either the
-previous complete set or the new complete set, never a mix; a failed run leaves the
-marker where it was.
+Each run writes all tables into its own run folder, then a manifest, and is then named
+as complete. Readers take the newest complete run, so they see either the previous set
+or the new one, never a mix; a failed run changes nothing for them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aidmart.operators.versions import latest_version, new_version, publish_version
 from aidmart.plans import dashboards, reports
 from aidmart.sources.tables import Warehouse
 
@@ -58,8 +57,8 @@ def refresh_dashboards(
     The tables are independent, so up to ``concurrent_jobs`` of them are written at
     once (Spark schedules jobs submitted from several threads side by side).
     """
-    run_id = dt.datetime.now().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    run_dir = f"{out_dir.rstrip('/')}/runs/{run_id}"
+    base, run_id = f"{out_dir.rstrip('/')}/runs", new_version()
+    run_dir = f"{base}/{run_id}"
 
     def publish_one(item: tuple[str, Callable[[Warehouse], DataFrame]]) -> tuple[str, int, str]:
         name, build = item
@@ -71,11 +70,11 @@ def refresh_dashboards(
         entries = list(pool.map(publish_one, report_builders(year).items()))
     manifest = spark.createDataFrame(entries, "table_name string, row_count bigint, path string").withColumn("run_id", F.lit(run_id))
     manifest.coalesce(1).write.mode("overwrite").parquet(f"{run_dir}/_manifest")
-    spark.createDataFrame([(run_id,)], "value string").coalesce(1).write.mode("overwrite").text(f"{out_dir.rstrip('/')}/_published")
+    publish_version(spark, base, run_id)
     return spark.read.parquet(f"{run_dir}/_manifest")
 
 
 def published_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """Read one table of the currently published run."""
-    run_id = spark.read.text(f"{out_dir.rstrip('/')}/_published").first()["value"]
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/runs/{run_id}/{name}")
+    base = f"{out_dir.rstrip('/')}/runs"
+    return spark.read.parquet(f"{base}/{latest_version(spark, base)}/{name}")

@@ -55,6 +55,7 @@ def csv_scan_raw(spark: SparkSession, path: str) -> DataFrame:
 
     Columns are matched by each file's own header, so files may order them differently; a column
     that a file lacks is NULL there. ``source_file`` is the file's name unless the files carry that column.
+    Spark refuses files with square brackets in their names.
 
     ``ingest_seq`` is (file path, byte offset of the split, increasing id within the
     split): sorting on it restores the order lines had in their files, however the
