@@ -118,7 +118,7 @@ def audit_csv_feeds(
     lines = [
         spark.read.parquet(f"{out_dir}/annotated/{name}").select(
             F.lit(name).alias("table_name"), "source_file", "line_no",
-            F.col(quality.FEED_SPECS[name].codes_column).alias("issue_codes"), F.col("issue_count").cast("bigint").alias("issue_count"), "characters",
+            F.col(quality.FEED_SPECS[name].codes_column).alias("issue_codes"), "issue_count", "characters",
         )
         for name in names
     ]
