@@ -1,17 +1,20 @@
 """Near-duplicate embeddings: NN-descent over representatives of tight balls.
 
 Vectors within half the link angle of a leader all link with each other, so a leader stands for
-its ball and a large group of near copies is never compared pair by pair. A neighbour graph over
-the leaders starts from vectors that lie next to each other in several random-hyperplane orders.
-It is refined by comparing neighbours of neighbours, with lists that grow while they are full, until
-nothing new turns up. A vector's links to a neighbouring ball follow from its angle to that
-ball's leader; only where the bounds leave it open are the ball's members compared one by one.
+its ball and a large group of near copies is never compared pair by pair. Each leader has a list of its
+nearest leaders, however far they are. The lists start from vectors that lie next to each other in
+several random-hyperplane orders and are refined by comparing neighbours of neighbours until no list
+improves. Pairs close enough to link are then followed through their groups, with lists that grow
+while they are full, until nothing new turns up. A vector's links to a neighbouring ball follow from
+its angle to that ball's leader; only where the bounds leave it open are the ball's members compared
+one by one.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +28,11 @@ ORDERS = 12  # random-hyperplane orders that seed the graph
 ELECTIONS = 4  # orders used to form balls
 CODE_BITS = 60
 NEXT = 3  # following vectors compared in each order
+NEIGHBOURS = 24  # nearest leaders in each list, and as many that list a leader themselves
+GROUPS = 64  # neighbourhoods compared at once
 FIRST_LIST = 16
 _SLACK = 1e-7  # bounds on angles leave room for rounding; such cases are compared exactly
+_ROUGH = 1e-3  # the same for angles in single precision
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -90,8 +96,12 @@ def _form_balls(units: DataFrame, staging: Staging, half: float, bits: int) -> D
     return staging.save(balls, "balls")
 
 
+def _may_link(cosine: np.ndarray, reach: float, radius: np.ndarray, other_radius: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosine, -1, 1)) <= reach + radius + other_radius + _ROUGH
+
+
 def _seed(reach: float):
-    """Pairs of leaders that follow each other in one of the orders and are close enough to matter."""
+    """Pairs of leaders that follow each other in one of the orders."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [b for b in batches if b.num_rows]
@@ -101,24 +111,98 @@ def _seed(reach: float):
         order, ids, radius = (rows[c].to_numpy() for c in ("order", "leader", "radius"))
         units = _matrix(rows["unit"].combine_chunks())
         for step in range(1, NEXT + 1):
-            angle = np.arccos(np.clip(np.einsum("ij,ij->i", units[:-step], units[step:]), -1, 1))
-            near = (angle <= reach + radius[:-step] + radius[step:]) & (order[:-step] == order[step:])
-            yield pa.record_batch({"a": ids[:-step][near], "b": ids[step:][near], "angle": angle[near]})
+            cosine = np.einsum("ij,ij->i", units[:-step], units[step:]).astype(np.float32)
+            near = _may_link(cosine, reach, radius[:-step], radius[step:])
+            same = order[:-step] == order[step:]
+            for a, b in ((ids[:-step], ids[step:]), (ids[step:], ids[:-step])):
+                yield pa.record_batch({"a": a[same], "b": b[same], "cosine": cosine[same], "near": near[same]})
+
+    return run
+
+
+def _introduce(reach: float):
+    """Compare the members of each neighbourhood, for rows that are sorted by ``via``.
+
+    Pairs with a new member come out if they may link or if ``b`` is nearer to ``a`` than the last of
+    its list.
+    """
+
+    def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        via, ids, last, radius, new = (rows[c].to_numpy() for c in ("via", "member", "last", "radius", "new"))
+        units = _matrix(rows["unit"].combine_chunks())
+        starts = np.flatnonzero(np.append(True, via[1:] != via[:-1]))
+        sizes = np.diff(np.append(starts, len(via)))
+        for k in range(0, len(starts), GROUPS):
+            size = sizes[k : k + GROUPS, None]
+            place = np.arange(size.max())
+            at = np.minimum(starts[k : k + GROUPS, None] + place, len(via) - 1)
+            there = place < size
+            cosine = units[at] @ units[at].transpose(0, 2, 1)
+            pairs = there[:, :, None] & there[:, None, :] & (new[at][:, :, None] | new[at][:, None, :]) & (place[:, None] != place)
+            near = _may_link(cosine, reach, radius[at][:, :, None], radius[at][:, None, :])
+            group, i, j = np.nonzero(pairs & (near | (cosine > last[at][:, :, None])))
+            yield pa.record_batch({"a": ids[at[group, i]], "b": ids[at[group, j]], "cosine": cosine[group, i, j], "near": near[group, i, j]})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            if batch.num_rows:
+                rows = pa.Table.from_batches([batch])
+                rows = (pa.concat_tables([rest, rows]) if rest else rows).combine_chunks()
+                via = rows["via"].to_numpy()
+                whole = int(np.searchsorted(via, via[-1]))  # the last neighbourhood may go on in the next batch
+                if whole:
+                    yield from compare(rows.slice(0, whole))
+                rest = rows.slice(whole)
+        if rest:
+            yield from compare(rest)
 
     return run
 
 
+def _nearest(pairs: DataFrame) -> DataFrame:
+    """The first ``NEIGHBOURS`` ``b`` of each ``a``."""
+    place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), "b"))
+    return pairs.withColumn("place", place).where(F.col("place") <= NEIGHBOURS).drop("place")
+
+
+def _neighbours(leaders: DataFrame, staging: Staging, reach: float) -> DataFrame:
+    """Pairs (``a`` < ``b``) of leaders whose balls may link, met while every leader's list was refined."""
+    ordered = leaders.select("leader", "unit", "radius", F.posexplode("codes").alias("order", "code"))
+    kind = "a long, b long, cosine float, near boolean"
+    met = [staging.save(ordered.repartitionByRange("order", "code").mapInArrow(_seed(reach), kind), "met_0")]
+    known = met[0].groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
+    lists = staging.save(_nearest(known.withColumn("new", F.lit(True))), "lists_0")
+    slim = leaders.select(F.col("leader").alias("member"), F.col("unit").cast("array<float>").alias("unit"), "radius")
+    while lists.where("new").take(1):
+        back = _nearest(lists.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine", "new"))
+        edges = lists.union(back).groupBy(F.col("a").alias("via"), F.col("b").alias("member")).agg(F.max("new").alias("new"))
+        edges = staging.save(edges, f"edges_{len(met)}")
+        edges = edges.join(edges.where("new").select("via").distinct(), "via", "left_semi")
+        last = lists.groupBy(F.col("a").alias("member")).agg(F.when(F.count("*") < NEIGHBOURS, -2.0).otherwise(F.min("cosine")).cast("float").alias("last"))
+        rows = edges.join(slim.join(last, "member"), "member").select("via", "member", "last", "radius", "new", "unit")
+        compared = rows.repartition("via").sortWithinPartitions("via").mapInArrow(_introduce(reach), kind)
+        met.append(staging.save(compared, f"met_{len(met)}"))
+        both = lists.select("a", "b", "cosine", F.lit(False).alias("new")).union(met[-1].select("a", "b", "cosine", F.lit(True)))
+        # A pair that was met again keeps its first cosine, as sums in another order may round differently.
+        once = both.groupBy("a", "b").agg(F.min(F.struct("new", "cosine")).alias("pair")).select("a", "b", "pair.cosine", "pair.new")
+        lists = staging.save(_nearest(once), f"lists_{len(met)}")
+    return reduce(DataFrame.union, met).where("near AND a < b").select("a", "b").distinct()
+
+
 def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "angle").union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "angle"))
 
 
 def _descend(leaders: DataFrame, staging: Staging, reach: float) -> DataFrame:
     """All found pairs (``a`` < ``b``) of leaders whose balls may link."""
-    ordered = leaders.select("leader", "unit", "radius", F.posexplode("codes").alias("order", "code"))
-    seeds = ordered.repartitionByRange("order", "code").mapInArrow(_seed(reach), "a long, b long, angle double")
-    ends = seeds.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "angle")
-    graph = staging.save(ends.dropDuplicates(["a", "b"]), "graph_0")
     left, right = (leaders.select(F.col("leader").alias(k), F.col("unit").alias(f"unit_{k}"), F.col("radius").alias(f"radius_{k}")) for k in "ab")
+
+    def linkable(pairs: DataFrame) -> DataFrame:
+        compared = _with_cosine(pairs.join(left, "a").join(right, "b"), "unit_a", "unit_b").withColumn("angle", _angle("cosine"))
+        return compared.where(F.col("angle") <= F.lit(reach) + F.col("radius_a") + F.col("radius_b") + _SLACK).select("a", "b", "angle")
+
+    graph = staging.save(linkable(_neighbours(leaders, staging, reach)), "graph_0")
     longest, step = FIRST_LIST, 0
     while True:
         step += 1
@@ -126,9 +210,7 @@ def _descend(leaders: DataFrame, staging: Staging, reach: float) -> DataFrame:
         lists = near.where(F.col("place") <= longest)
         met = lists.select(F.col("a").alias("via"), F.col("b").alias("a")).join(lists.select(F.col("a").alias("via"), "b"), "via")
         new = met.where("a < b").select("a", "b").distinct().join(graph, ["a", "b"], "left_anti")
-        compared = _with_cosine(new.join(left, "a").join(right, "b"), "unit_a", "unit_b").withColumn("angle", _angle("cosine"))
-        close = compared.where(F.col("angle") <= F.lit(reach) + F.col("radius_a") + F.col("radius_b"))
-        found = staging.save(close.select("a", "b", "angle"), f"found_{step}")
+        found = staging.save(linkable(new), f"found_{step}")
         full = bool(near.where(F.col("place") > longest).take(1))
         if not found.take(1) and not full:
             return graph

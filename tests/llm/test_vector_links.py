@@ -49,6 +49,17 @@ def test_loose_groups_around_the_threshold(spark):
     assert sum(f[1] for f in found) >= 0.98 * sum(w[1] for w in wanted)
 
 
+def test_isolated_pairs_find_each_other(spark):
+    """Near copies without any other near copy are linked too."""
+    rng = np.random.default_rng(3)
+    first, other = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in rng.standard_normal((2, 3000, 64)))
+    rows = list(enumerate(np.concatenate([first, first + 0.4 * other]).tolist()))
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    linked_ids = {r.vec_id for r in link_vectors(table).where("n_links > 0").select("vec_id").collect()}
+    wanted = np.einsum("ij,ij->i", first, first + 0.4 * other) / np.linalg.norm(first + 0.4 * other, axis=1) >= 0.9
+    assert len(linked_ids & set(np.flatnonzero(wanted).tolist())) >= 0.995 * wanted.sum() > 2000
+
+
 def test_empty_and_unusable(spark):
     table = spark.createDataFrame([(1, None), (None, [1.0])], "vec_id long, embedding array<float>")
     assert sorted(map(tuple, link_vectors(table).collect()), key=str) == [(1, 0, 1, True), (None, 0, None, True)]
