@@ -31,6 +31,7 @@ NEXT = 3  # following vectors compared in each order
 NEIGHBOURS = 24  # nearest leaders in each list, and as many that list a leader themselves
 GROUPS = 64  # neighbourhoods compared at once
 FIRST_LIST = 16
+FEW_LINKS = 3  # vectors with at most so many links are audited on their own
 _SLACK = 1e-7  # bounds on angles leave room for rounding; such cases are compared exactly
 _ROUGH = 1e-3  # the same for angles in single precision
 
@@ -236,11 +237,17 @@ def _count_links(units: DataFrame, balls: DataFrame, leaders: DataFrame, graph:
     return staging.save(sure.union(checked.groupBy("vec_id", "leader", "other").agg(F.count("*").alias("links"))), "links")
 
 
-def audit_recall(vectors: DataFrame, counted: DataFrame, threshold: float, queries: int = 200) -> float:
-    """Share of the true links of up to ``queries`` vectors, by comparison with every vector, that ``counted`` has."""
-    sample = vectors.join(counted.orderBy(F.xxhash64("vec_id")).limit(queries).select("vec_id", "n_links"), "vec_id").collect()
+def audit_recall(vectors: DataFrame, counted: DataFrame, threshold: float, queries: int = 500) -> tuple[float, float]:
+    """Mean share of a vector's true links that ``counted`` has: over all vectors, and over those with few.
+
+    Each is taken over up to ``queries`` vectors or more, compared with every vector; those without
+    any true link do not count. Large groups thus cannot hide that small ones were missed.
+    """
+    mixed = counted.select("vec_id", "n_links").orderBy(F.xxhash64("vec_id"))
+    chosen = mixed.limit(queries).withColumn("mixed", F.lit(True)).union(mixed.where(F.col("n_links") <= FEW_LINKS).limit(queries).withColumn("mixed", F.lit(False)))
+    sample = vectors.join(chosen.groupBy("vec_id", "n_links").agg(F.max("mixed").alias("mixed")), "vec_id").collect()
     if not sample:
-        return 1.0
+        return 1.0, 1.0
     wanted = np.array([r.unit for r in sample]).T
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,8 +256,10 @@ def audit_recall(vectors: DataFrame, counted: DataFrame, threshold: float, queri
                 yield pa.record_batch({"query": np.arange(wanted.shape[1]), "links": (_matrix(batch.column("unit")) @ wanted >= threshold).sum(axis=0)})
 
     true = vectors.select("unit").mapInArrow(run, "query long, links long").groupBy("query").agg(F.sum("links").alias("links")).collect()
-    total = sum(r.links - 1 for r in true)
-    return sum(r.n_links for r in sample) / total if total > 0 else 1.0
+    shares = [(sample[r.query], r.links - 1, min(1.0, sample[r.query].n_links / (r.links - 1))) for r in true if r.links > 1]
+    overall = [share for row, _, share in shares if row.mixed]
+    few = [share for _, links, share in shares if links <= FEW_LINKS]
+    return float(np.mean(overall or [1.0])), float(np.mean(few or [1.0]))
 
 
 def link_vectors(vectors: DataFrame, threshold: float = 0.9, least_recall: float = 0.9) -> DataFrame:
@@ -261,8 +270,8 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, least_recall: float
     ``vec_id`` reachable by links and ``kept`` marks the vector of that id. Vectors that are NULL,
     zero, hold a NULL or non-finite component, lack an id or differ in length from most others link
     with nothing. Rows that repeat an id count as one vector, that of the largest embedding. Found
-    links are checked against a full comparison of a sample; a recall below ``least_recall`` raises
-    an error instead of returning a partial result.
+    links are checked against a full comparison of a sample; a mean recall below ``least_recall``, over
+    all vectors or over those with few links, raises an error instead of returning a partial result.
     """
     staging = Staging(vectors.sparkSession, "vector_links")
     usable = F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & ~F.exists("embedding", lambda x: x.isNull())
@@ -285,9 +294,9 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, least_recall: float
     counted = balls.join(leaders.select("leader", "size"), "leader").join(outside, "vec_id", "left")
     counted = counted.select("vec_id", "leader", (F.col("size") - 1 + F.coalesce("outside", F.lit(0))).alias("n_links"))
     counted = staging.save(counted, "counted")
-    recall = audit_recall(units, counted, threshold)
-    if recall < least_recall:
-        raise RuntimeError(f"only {recall:.3f} of the links of a sample were found")
+    overall, few = audit_recall(units, counted, threshold)
+    if min(overall, few) < least_recall:
+        raise RuntimeError(f"of a sampled vector's links only {overall:.3f} were found on average, {few:.3f} for vectors with up to {FEW_LINKS} links")
 
     parts = connected_components(links.select("leader", "other").distinct(), staging, "ball_components").toDF("leader", "part")
     firsts = balls.groupBy("leader").agg(F.min("vec_id").alias("first")).join(parts, "leader", "left")

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from aidmart.llm.vector_links import link_vectors
+from aidmart.llm.vector_links import audit_recall, link_vectors
 
 
 def brute_force(rows, threshold):
@@ -60,6 +60,16 @@ def test_isolated_pairs_find_each_other(spark):
     assert len(linked_ids & set(np.flatnonzero(wanted).tolist())) >= 0.995 * wanted.sum() > 2000
 
 
+def test_audit_sees_lost_pairs_beside_a_large_group(spark):
+    """All links of 200 copies are found, those of 50 pairs are not."""
+    axes = np.eye(51)
+    units = [axes[0]] * 200 + [axes[k] for k in range(1, 51) for _ in "ab"]
+    vectors = spark.createDataFrame([(i, u.tolist()) for i, u in enumerate(units)], "vec_id long, unit array<double>")
+    counted = spark.createDataFrame([(i, 199 if i < 200 else 0) for i in range(300)], "vec_id long, n_links long")
+    overall, few = audit_recall(vectors, counted, 0.9)
+    assert (round(overall, 3), few) == (0.667, 0.0)
+
+
 def test_empty_and_unusable(spark):
     table = spark.createDataFrame([(1, None), (None, [1.0])], "vec_id long, embedding array<float>")
     assert sorted(map(tuple, link_vectors(table).collect()), key=str) == [(1, 0, 1, True), (None, 0, None, True)]
