@@ -262,27 +262,10 @@ def audit_recall(vectors: DataFrame, counted: DataFrame, threshold: float, queri
     return float(np.mean(overall or [1.0])), float(np.mean(few or [1.0]))
 
 
-def link_vectors(vectors: DataFrame, threshold: float = 0.9, least_recall: float = 0.9) -> DataFrame:
-    """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row.
-
-    ``vectors`` needs ``vec_id`` and ``embedding``; other columns are ignored. Vectors link when
-    their cosine in double precision is at least ``threshold``. ``component_id`` is the smallest
-    ``vec_id`` reachable by links and ``kept`` marks the vector of that id. Vectors that are NULL,
-    zero, hold a NULL or non-finite component, lack an id or differ in length from most others link
-    with nothing. Rows that repeat an id count as one vector, that of the largest embedding. Found
-    links are checked against a full comparison of a sample; a mean recall below ``least_recall``, over
-    all vectors or over those with few links, raises an error instead of returning a partial result.
-    """
+def _link_length(vectors: DataFrame, size: int, count: int, threshold: float, least_recall: float) -> DataFrame:
+    """``vec_id``, ``n_links`` and ``smallest`` id of the component, for ``count`` vectors of length ``size``."""
     staging = Staging(vectors.sparkSession, "vector_links")
-    usable = F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & ~F.exists("embedding", lambda x: x.isNull())
-    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
-    sizes = rows.where(usable).groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").limit(1).collect()
-    ids = vectors.select("vec_id")
-    if not sizes:
-        return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    size, count = sizes[0]
-    once = rows.where(usable & (F.size("embedding") == size)).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
-    units = staging.save(once.mapInArrow(_prepare(size), "vec_id long, unit array<double>, codes array<long>"), "units")
+    units = staging.save(vectors.mapInArrow(_prepare(size), "vec_id long, unit array<double>, codes array<long>"), "units")
     reach = math.acos(threshold)
     balls = _form_balls(units, staging, reach / 2, max(1, int(math.log2(count)) - 1))
     described = balls.groupBy("leader").agg(F.max("angle").alias("radius"), F.count("*").alias("size"))
@@ -302,7 +285,28 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, least_recall: float
     firsts = balls.groupBy("leader").agg(F.min("vec_id").alias("first")).join(parts, "leader", "left")
     firsts = staging.save(firsts.withColumn("part", F.coalesce("part", "leader")), "firsts")
     smallest = staging.save(firsts.groupBy("part").agg(F.min("first").alias("smallest")), "smallest")
-    named = staging.save(counted.join(firsts, "leader").join(smallest, "part").select("vec_id", "n_links", "smallest"), "named")
+    return staging.save(counted.join(firsts, "leader").join(smallest, "part").select("vec_id", "n_links", "smallest"), "named")
+
+
+def link_vectors(vectors: DataFrame, threshold: float = 0.9, least_recall: float = 0.9) -> DataFrame:
+    """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row.
+
+    ``vectors`` needs ``vec_id`` and ``embedding``; other columns are ignored. Vectors link when
+    their cosine in double precision is at least ``threshold``. ``component_id`` is the smallest
+    ``vec_id`` reachable by links and ``kept`` marks the vector of that id. Vectors that are NULL,
+    zero, hold a NULL or non-finite component or lack an id link with nothing; others link with vectors
+    of their own length. Rows that repeat an id count as one vector, that of the largest embedding. Found
+    links are checked against a full comparison of a sample; a mean recall below ``least_recall``, over
+    all vectors or over those with few links, raises an error instead of returning a partial result.
+    """
+    usable = F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & ~F.exists("embedding", lambda x: x.isNull())
+    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    once = rows.where(usable).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    sizes = once.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("vectors")).where("vectors > 1").orderBy("size").collect()
+    ids = vectors.select("vec_id")
+    if not sizes:
+        return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    named = reduce(DataFrame.union, [_link_length(once.where(F.size("embedding") == size), size, count, threshold, least_recall) for size, count in sizes])
     component = F.coalesce("smallest", "vec_id")
     return ids.join(named, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),

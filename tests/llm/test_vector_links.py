@@ -70,6 +70,11 @@ def test_audit_sees_lost_pairs_beside_a_large_group(spark):
     assert (round(overall, 3), few) == (0.667, 0.0)
 
 
+def test_links_within_each_length(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0]), (4, [1.0, 0.0, 0.0]), (5, [2.0, 0.0, 0.0]), (6, [1.0])]
+    assert linked(spark, rows) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 1, 4, True), (5, 1, 4, False), (6, 0, 6, True)]
+
+
 def test_empty_and_unusable(spark):
     table = spark.createDataFrame([(1, None), (None, [1.0])], "vec_id long, embedding array<float>")
     assert sorted(map(tuple, link_vectors(table).collect()), key=str) == [(1, 0, 1, True), (None, 0, None, True)]
