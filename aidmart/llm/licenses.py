@@ -4,6 +4,7 @@ Templates are reduced to winnowed fingerprints, the smallest hash of each few ne
 three-word runs, in an inverted index. Every run of a document is looked up there. Where one hits,
 a banded alignment of the template with the words around it gives the matched words and their span,
 so notices with changed, missing or added words are still reported with the part that matches.
+Punctuation around words does not count.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from aidmart.llm.words import by_bytes, split_words, text_bytes, word_runs
+from aidmart.llm.words import Words, by_bytes, split_words, text_bytes, word_runs
 
 RUN_WORDS, WINDOW = 3, 3
+SHORT = 16  # templates with at most so many words have every run indexed
 BAND = 6  # words that may be added or missing between two matching places
 
 # Common license notices, by license name.
@@ -44,6 +46,21 @@ class TemplateIndex:
     places: np.ndarray
 
 
+def bare_words(texts: pa.Array) -> Words:
+    """Words of every text, hashed without punctuation around them; words of punctuation alone are left out."""
+    words = split_words(texts)
+    data = words.data
+    inner = (data >= 128) | ((data >= 48) & (data <= 57)) | ((data | 32) >= 97) & ((data | 32) <= 122)
+    curly = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))  # typographic quotes, dashes and bullets
+    inner[curly[:, None] + np.arange(3)] = False
+    places = np.append(np.flatnonzero(inner), len(data))
+    first = places[np.searchsorted(places, words.starts)]
+    kept = first < words.ends
+    last = places[np.searchsorted(places, words.ends[kept]) - 1]
+    bounds = np.append(0, np.cumsum(kept))[words.bounds]
+    return Words(data, words.starts[kept], words.ends[kept], bounds, words.span_hashes(first[kept], last + 1))
+
+
 def winnow(runs: np.ndarray, window: int = WINDOW) -> list[int]:
     """Positions of the smallest hash in each window of runs; any shared stretch as long as a window shares one."""
     if len(runs) <= window:
@@ -53,9 +70,12 @@ def winnow(runs: np.ndarray, window: int = WINDOW) -> list[int]:
 
 def build_templates(templates: Sequence[tuple[str, str]]) -> TemplateIndex:
     """Index (name, text) pairs; each needs at least three words."""
-    split = split_words(pa.array([t for _, t in templates], pa.string()))
+    split = bare_words(pa.array([t for _, t in templates], pa.string()))
     words = [split.hashes[a:b] for a, b in zip(split.bounds, split.bounds[1:])]
-    entries = sorted((int(runs[p]), t, p) for t, w in enumerate(words) for runs in [word_runs(w, RUN_WORDS)] for p in winnow(runs))
+    entries = sorted(
+        (int(runs[p]), t, p) for t, w in enumerate(words) for runs in [word_runs(w, RUN_WORDS)]
+        for p in (range(len(runs)) if len(w) <= SHORT else winnow(runs))
+    )
     prints, owners, places = (np.array(c, kind) for c, kind in zip(zip(*entries), (np.uint64, np.int64, np.int64)))
     return TemplateIndex([n for n, _ in templates], words, prints, owners, places)
 
@@ -89,7 +109,7 @@ def align(template: np.ndarray, text: np.ndarray, first: int, begin: int = 0) ->
 
 def find_notices(texts: pa.Array, index: TemplateIndex, coverage: float) -> Iterator[tuple[int, str, float, int, int]]:
     """(text number, license, matched part of the template, start, end) with the span in code points."""
-    words = split_words(texts)
+    words = bare_words(texts)
     text_bounds = text_bytes(texts)[1]
     runs = word_runs(words.hashes, RUN_WORDS)
     first, last = (np.searchsorted(index.prints, runs, side) for side in ("left", "right"))
@@ -119,7 +139,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. ``coverage`` is the part of the
     template's words that match in order, at least the given one; the span is in code points with an
-    exclusive end. A document may hold several notices, also of one license. NULL and empty texts hold
+    exclusive end and takes in the punctuation at its words. A document may hold several notices, also of one license. NULL and empty texts hold
     none; repeated rows are reported each.
     """
     index = build_templates(templates)

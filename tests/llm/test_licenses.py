@@ -23,6 +23,19 @@ def test_exact_changed_and_repeated_notices(spark):
     assert scan_licenses(docs.limit(0)).collect() == []
 
 
+def names(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [[] for _ in texts]
+    for row in scan_licenses(docs).orderBy("start").collect():
+        found[row.doc_id].append(row.license)
+    return found
+
+
+def test_punctuation_around_words_does_not_count(spark):
+    texts = ["All rights reserved", "All rights reserved, 2024", "(All rights reserved by the press)", "“All rights reserved”", "Licensed under CC BY-NC 4.0", "Released under the MIT License, as is"]
+    assert names(spark, texts) == [["All-rights-reserved"]] * 4 + [["CC-BY-NC-4.0"], ["MIT"]]
+
+
 def test_finds_every_exact_notice(spark, data_root):
     docs = read_table(spark, os.path.join(data_root, "sf0.01"), "documents")
     found = {(r.doc_id, r.start, r.end) for r in scan_licenses(docs).collect()}
