@@ -3,8 +3,9 @@
 Templates are reduced to winnowed fingerprints, the smallest hash of each few neighbouring
 three-word runs, in an inverted index. Every run of a document is looked up there. Where one hits,
 a banded alignment of the template with the words around it gives the matched words and their span,
-so notices with changed, missing or added words are still reported with the part that matches.
-Punctuation around words does not count.
+so notices with changed, missing or added words are still reported with the part that matches. The
+phrases that tell licenses apart, such as a version, may not be missing. Punctuation around words does
+not count. Of several licenses that fit one place, the one with most matched words is reported.
 """
 
 from __future__ import annotations
@@ -22,6 +23,38 @@ RUN_WORDS, WINDOW = 3, 3
 SHORT = 16  # templates with at most so many words have every run indexed
 BAND = 6  # words that may be added or missing between two matching places
 
+_GNU = (
+    ("GPL", "General", ("2", "3")), ("LGPL", "Lesser General", ("2.1", "3")), ("LGPL", "Library General", ("2",)),
+    ("AGPL", "Affero General", ("3",)),
+)
+_GNU_HEADER = "{} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation"
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_CC_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}
+
+
+def _gnu_notices() -> Iterator[tuple[str, str]]:
+    for name, kind, versions in _GNU:
+        header = _GNU_HEADER.format("This library" if name == "LGPL" else "This program", ":", kind)
+        yield name, header
+        for version in versions:
+            full = version if "." in version else f"{version}.0"
+            yield f"{name}-{full}", f"This work is licensed under the GNU {kind} Public License, version {version}."
+            yield f"{name}-{full}", f"Licensed under the GNU {kind} Public License v{full}."
+            yield f"{name}-{full}", f"Licensed under the {name}v{version}."
+            yield f"{name}-{full}", f"{header}; version {version} of the License."
+            yield f"{name}-{full}", f"{header}, either version {version} of the License, or (at your option) any later version."
+
+
+def _creative_commons_notices() -> Iterator[tuple[str, str]]:
+    for short, long in _CREATIVE_COMMONS.items():
+        for version, edition in _CC_VERSIONS.items():
+            yield f"CC-{short}-{version}", f"This work is licensed under a Creative Commons {long} {version} {edition} License."
+            yield f"CC-{short}-{version}", f"Licensed under CC {short} {version}."
+
+
 # Common license notices, by license name.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -34,6 +67,32 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("All-rights-reserved", "All rights reserved."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("BSD", "Released under the BSD License."),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use this file except in compliance with the License."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software."),
+    *_gnu_notices(),
+    *_creative_commons_notices(),
+)
+
+# Phrases that tell licenses apart: a template that has one fits only where the text has it too.
+TELLING = (
+    "MIT License", "BSD License", "ISC License", "Apache License", "Boost Software License", "Mozilla Public License", "v. 2.0",
+    "Eclipse Public License 2.0", "Eclipse Public License v1.0", "Version 1.0", "Version 1.1", "Version 2.0", "public domain",
+    *(f"GNU {kind} Public License" for _, kind, _ in _GNU),
+    *(f"version {version}" for version in ("2", "2.1", "3")),
+    *(f"License v{version}" for version in ("2.0", "2.1", "3.0")),
+    *(f"the {name}v{version}" for name, _, versions in _GNU for version in versions),
+    *(f"{kind} {version}" for pair in _CREATIVE_COMMONS.items() for kind in pair for version in _CC_VERSIONS),
 )
 
 
@@ -44,6 +103,8 @@ class TemplateIndex:
     prints: np.ndarray  # sorted fingerprints
     templates: np.ndarray  # template and word position of each
     places: np.ndarray
+    phrases: list[np.ndarray]  # telling phrases
+    needed: list[list[int]]  # those of each template
 
 
 def bare_words(texts: pa.Array) -> Words:
@@ -61,6 +122,14 @@ def bare_words(texts: pa.Array) -> Words:
     return Words(data, words.starts[kept], words.ends[kept], bounds, words.span_hashes(first[kept], last + 1))
 
 
+def phrase_places(words: np.ndarray, phrase: np.ndarray, runs: dict[int, np.ndarray]) -> np.ndarray:
+    """Where a phrase begins among words; ``runs`` keeps the hashed runs of each length."""
+    size = len(phrase)
+    if size not in runs:
+        runs[size] = word_runs(words, size)
+    return np.flatnonzero(runs[size] == word_runs(phrase, size)[0])
+
+
 def winnow(runs: np.ndarray, window: int = WINDOW) -> list[int]:
     """Positions of the smallest hash in each window of runs; any shared stretch as long as a window shares one."""
     if len(runs) <= window:
@@ -70,14 +139,17 @@ def winnow(runs: np.ndarray, window: int = WINDOW) -> list[int]:
 
 def build_templates(templates: Sequence[tuple[str, str]]) -> TemplateIndex:
     """Index (name, text) pairs; each needs at least three words."""
-    split = bare_words(pa.array([t for _, t in templates], pa.string()))
-    words = [split.hashes[a:b] for a, b in zip(split.bounds, split.bounds[1:])]
+    words, phrases = (
+        [split.hashes[a:b] for a, b in zip(split.bounds, split.bounds[1:])]
+        for split in (bare_words(pa.array(texts, pa.string())) for texts in ([t for _, t in templates], TELLING))
+    )
     entries = sorted(
         (int(runs[p]), t, p) for t, w in enumerate(words) for runs in [word_runs(w, RUN_WORDS)]
         for p in (range(len(runs)) if len(w) <= SHORT else winnow(runs))
     )
     prints, owners, places = (np.array(c, kind) for c, kind in zip(zip(*entries), (np.uint64, np.int64, np.int64)))
-    return TemplateIndex([n for n, _ in templates], words, prints, owners, places)
+    needed = [[k for k, phrase in enumerate(phrases) if len(phrase_places(w, phrase, runs))] for w in words for runs in [{}]]
+    return TemplateIndex([n for n, _ in templates], words, prints, owners, places, phrases, needed)
 
 
 def align(template: np.ndarray, text: np.ndarray, first: int, begin: int = 0) -> tuple[int, int, int]:
@@ -116,22 +188,52 @@ def find_notices(texts: pa.Array, index: TemplateIndex, coverage: float) -> Iter
     hits = np.flatnonzero(last > first)
     owner = np.searchsorted(words.bounds, hits, "right") - 1
     whole = hits + RUN_WORDS <= words.bounds[owner + 1]
+    hashed: dict[int, np.ndarray] = {}
+    telling = [phrase_places(words.hashes, phrase, hashed) for phrase in index.phrases] if whole.any() else []
+
+    def has_needed(template: int, begin: int, end: int) -> bool:
+        for k in index.needed[template]:
+            at = np.searchsorted(telling[k], begin)
+            if at == len(telling[k]) or telling[k][at] + len(index.phrases[k]) > end:
+                return False
+        return True
+
     done: dict[tuple[int, int], int] = {}
+    tried: set[tuple[int, int, int]] = set()
+    found: dict[int, list[tuple[int, float, int, int, int]]] = {}
     for hit, text in zip(hits[whole].tolist(), owner[whole].tolist()):
         a, b = int(words.bounds[text]), int(words.bounds[text + 1])
         for entry in range(first[hit], last[hit]):
             template = int(index.templates[entry])
+            wanted = index.words[template]
             begin_at = done.get((text, template), 0)
-            if hit - a < begin_at:
+            start_at = hit - a - int(index.places[entry]) - BAND
+            if hit - a < begin_at or (template, a + start_at, begin_at) in tried:
                 continue
-            wanted = index.words[template]
-            matched, start, end = align(wanted, words.hashes[a:b], hit - a - int(index.places[entry]) - BAND, begin_at)
-            if matched >= coverage * len(wanted):
+            tried.add((template, a + start_at, begin_at))
+            if not has_needed(template, a + max(start_at, begin_at), min(b, a + start_at + len(wanted) + 2 * BAND)):
+                continue
+            matched, start, end = align(wanted, words.hashes[a:b], start_at, begin_at)
+            if matched >= coverage * len(wanted) and has_needed(template, a + start, a + end):
                 done[text, template] = end
-                begin = int(text_bounds[text])
-                span = words.data[begin : words.ends[a + end - 1]]
-                points = np.cumsum((span & 0xC0) != 0x80)
-                yield text, index.names[template], matched / len(wanted), int(points[words.starts[a + start] - begin]) - 1, int(points[-1])
+                found.setdefault(text, []).append((matched, matched / len(wanted), start, end, template))
+    for text, fits in found.items():
+        a, begin = int(words.bounds[text]), int(text_bounds[text])
+        points = np.cumsum((words.data[begin : text_bounds[text + 1]] & 0xC0) != 0x80)
+        for _, part, start, end, template in best_fits(fits):
+            yield text, index.names[template], part, int(points[words.starts[a + start] - begin]) - 1, int(points[words.ends[a + end - 1] - begin - 1])
+
+
+def best_fits(fits: list[tuple[int, float, int, int, int]]) -> list[tuple[int, float, int, int, int]]:
+    """Of (matched words, coverage, start, end, template), those not covered by half or more by a better one."""
+    taken = np.zeros(max(fit[3] for fit in fits), bool)
+    best = []
+    for fit in sorted(fits, key=lambda fit: (-fit[0], -fit[1], fit[2:])):
+        span = taken[fit[2] : fit[3]]
+        if 2 * span.sum() < len(span):
+            span[:] = True
+            best.append(fit)
+    return sorted(best, key=lambda fit: fit[2:])
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, coverage: float = 0.8) -> DataFrame:

@@ -31,6 +31,27 @@ def names(spark, texts):
     return found
 
 
+def test_tells_families_and_versions_apart(spark):
+    header = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    expected = {
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+        header.format("program", "General", "2"): ["GPL-2.0"],
+        header.format("library", "Lesser General", "2.1"): ["LGPL-2.1"],
+        header.format("program", "Affero General", "3").replace(" you can", "\n * you can"): ["AGPL-3.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License.": ["CC-BY-3.0"],
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.": ["ISC"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Released under the Ruby License.": [],
+    }
+    assert dict(zip(expected, names(spark, list(expected)))) == expected
+
+
+def test_every_template_is_reported_under_its_own_name(spark):
+    assert names(spark, [text for _, text in TEMPLATES]) == [[name] for name, _ in TEMPLATES]
+
+
 def test_punctuation_around_words_does_not_count(spark):
     texts = ["All rights reserved", "All rights reserved, 2024", "(All rights reserved by the press)", "“All rights reserved”", "Licensed under CC BY-NC 4.0", "Released under the MIT License, as is"]
     assert names(spark, texts) == [["All-rights-reserved"]] * 4 + [["CC-BY-NC-4.0"], ["MIT"]]
