@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from aidmart.plans import accountability, checks, conformance, dashboards, defects, derive, history, loading, quality, quality_run, refresh, reports
+from aidmart.plans.warehouse_update import update_warehouse
 from aidmart.session import scratch_dir
 from aidmart.sources.tables import FACTS, FEEDS, WAREHOUSE, Warehouse, read_table
 
@@ -107,8 +108,8 @@ def health_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     return derive.health_indicators(read_table(spark, tables_dir, "health_visits"))
 
 
-def _audited_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return {name: quality.AUDITS[name](read_table(spark, tables_dir, name)) for name in FEEDS}
+def _audited_feeds(spark: SparkSession, tables_dir: str, max_date: dt.date) -> dict[str, DataFrame]:
+    return {name: quality.audit_feed(read_table(spark, tables_dir, name), name, max_date=max_date) for name in FEEDS}
 
 
 def normalize_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,31 +140,31 @@ def audit_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audited.select("source_file", "line_no", "funding_id", "validation_flag", "validation_codes", "issue_count")
 
 
-def issue_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def issue_log(spark: SparkSession, tables_dir: str, max_date: dt.date = quality.MAX_VALID_DATE) -> DataFrame:
     """The issue logs of all audited feeds, as one table (``table_name`` tells the feed)."""
-    log = quality.issue_log(_audited_feeds(spark, tables_dir), with_detail=False)
+    log = quality.issue_log(_audited_feeds(spark, tables_dir, max_date), with_detail=False)
     return log.select("table_name", "source_file", "line_no", "position", "row_id", "issue_type", "code")
 
 
-def issue_detail_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def issue_detail_texts(spark: SparkSession, tables_dir: str, max_date: dt.date = quality.MAX_VALID_DATE) -> DataFrame:
     """The issue logs of all audited feeds, as one table (``table_name`` tells the feed)."""
-    log = quality.issue_log(_audited_feeds(spark, tables_dir))
+    log = quality.issue_log(_audited_feeds(spark, tables_dir, max_date), max_date=max_date)
     return log.select("table_name", "source_file", "line_no", "position", "detail")
 
 
-def issue_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+def issue_breakdown(spark: SparkSession, tables_dir: str, max_date: dt.date = quality.MAX_VALID_DATE) -> DataFrame:
     """Count of issues per feed and issue type (types with no issues are absent)."""
-    return quality.issue_breakdown(quality.issue_log(_audited_feeds(spark, tables_dir), with_detail=False))
+    return quality.issue_breakdown(quality.issue_log(_audited_feeds(spark, tables_dir, max_date), with_detail=False))
 
 
-def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, tables_dir: str, max_date: dt.date = quality.MAX_VALID_DATE) -> DataFrame:
     """One score row per feed; the score counts issues, not flagged lines, so it can be negative."""
-    return quality.quality_scores(_audited_feeds(spark, tables_dir))
+    return quality.quality_scores(_audited_feeds(spark, tables_dir, max_date))
 
 
-def issue_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+def issue_samples(spark: SparkSession, tables_dir: str, max_date: dt.date = quality.MAX_VALID_DATE) -> DataFrame:
     """The first ``k`` issues of each type per feed, in file order and then position in the line."""
-    return quality.issue_samples(quality.issue_log(_audited_feeds(spark, tables_dir)))
+    return quality.issue_samples(quality.issue_log(_audited_feeds(spark, tables_dir, max_date), max_date=max_date))
 
 
 def duplicate_delivery_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,10 +184,12 @@ def funding_reports_first_per_id(spark: SparkSession, tables_dir: str) -> DataFr
     return quality.first_funding_report_per_id(read_table(spark, tables_dir, "funding_reports")).select("funding_id", "source_file", "line_no")
 
 
-def quarantine_split(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def quarantine_split(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_date: dt.date = quality.MAX_VALID_DATE
+) -> DataFrame:
     """Write loadable and quarantined delivery lines to two tables, then list each line's destination."""
     out_dir = out_dir or scratch_dir(spark, "quarantine_split")
-    audited = quality.audit_deliveries(read_table(spark, tables_dir, "delivery_reports"))
+    audited = quality.audit_deliveries(read_table(spark, tables_dir, "delivery_reports"), max_date=max_date)
     return quality.write_quarantine_split(audited, out_dir).select("source_file", "line_no", "destination", "quality_issue_codes")
 
 
@@ -342,11 +345,13 @@ def star_schema_conformance(spark: SparkSession, tables_dir: str, out_dir: str |
     return conformance.conform_warehouse(spark, {name: read_table(spark, tables_dir, name) for name in WAREHOUSE}, out_dir)
 
 
-def aid_fact_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def aid_fact_load(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_date: dt.date = quality.MAX_VALID_DATE
+) -> DataFrame:
     """Load clean delivery report lines into the aid fact (with quarantine and post-load checks) and return the loaded rows."""
     out_dir = out_dir or scratch_dir(spark, "aid_fact_load")
     dimensions = {name: read_table(spark, tables_dir, name) for name in ("camps", "aid_programs", "beneficiaries")}
-    result = loading.load_aid_fact(read_table(spark, tables_dir, "delivery_reports"), out_dir, dimensions=dimensions)
+    result = loading.load_aid_fact(read_table(spark, tables_dir, "delivery_reports"), out_dir, dimensions=dimensions, max_date=max_date)
     return result.fact.select(
         "distribution_sk", "distribution_id", "beneficiary_sk", "location_sk", "program_sk", "time_sk", "aid_type",
         "quantity_distributed", "total_cost_usd", "planned_date", "actual_date", "delay_days", "delivery_status",
@@ -364,11 +369,25 @@ def funding_fact_load(spark: SparkSession, tables_dir: str, out_dir: str | None
     )
 
 
-def run_quality(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def warehouse_update(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_date: dt.date = quality.MAX_VALID_DATE
+) -> DataFrame:
+    """Load the feeds in ``tables_dir`` into the warehouse kept in ``out_dir`` and return what became of each line.
+
+    The first run takes the warehouse tables from ``tables_dir`` too; every run publishes its result in
+    ``out_dir``, which all jobs read like any other tables folder.
+    """
+    feeds = {name: read_table(spark, tables_dir, name) for name in FEEDS}
+    return update_warehouse(spark, feeds, out_dir or scratch_dir(spark, "warehouse_update"), tables_dir, max_date)
+
+
+def run_quality(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_date: dt.date = quality.MAX_VALID_DATE
+) -> DataFrame:
     """Validate the three raw feeds, write annotated copies and the scored report; return one report row per feed."""
     out_dir = out_dir or scratch_dir(spark, "quality_run")
     feeds = {name: read_table(spark, tables_dir, name) for name in FEEDS}
-    report = quality_run.run_quality(spark, feeds, out_dir)
+    report = quality_run.run_quality(spark, feeds, out_dir, max_date=max_date)
     return report.drop("run_order")
 
 

@@ -237,6 +237,14 @@ AUDITS = {
     "beneficiary_updates": audit_beneficiaries,
     "funding_reports": audit_funding,
 }
+
+
+def audit_feed(lines: DataFrame, table_name: str, now: dt.datetime | None = None, max_date: dt.date = MAX_VALID_DATE) -> DataFrame:
+    """Audit a feed by its table name; delivery dates after ``max_date`` are issues."""
+    limit = {"max_date": max_date} if table_name == DELIVERIES.table_name else {}
+    return AUDITS[table_name](lines, now, **limit)
+
+
 PREPARE = {
     "delivery_reports": prepare_deliveries,
     "beneficiary_updates": prepare_beneficiaries,
@@ -323,7 +331,6 @@ _PRINTED_NUMBERS = {
 
 
 _DETAILS = {
-    "delivery_reports": _delivery_detail,
     "beneficiary_updates": _beneficiary_detail,
     "funding_reports": _funding_detail,
 }
@@ -334,11 +341,11 @@ def issue_type(code: Column) -> Column:
     return F.try_element_at(mapping, code)
 
 
-def feed_issue_log(audited: DataFrame, table_name: str, with_detail: bool = True) -> DataFrame:
+def feed_issue_log(audited: DataFrame, table_name: str, with_detail: bool = True, max_date: dt.date = MAX_VALID_DATE) -> DataFrame:
     """One row per issue code on an audited feed: position in the line's list, type, raw id and detail.
 
     Only issue rows are kept; their fields are parsed again (once each) to write the
-    messages.
+    messages. ``max_date`` is the latest valid date that the audit was run with.
     """
     spec = FEED_SPECS[table_name]
     # Exploding first and filtering the exploded codes keeps the filter above the
@@ -361,13 +368,14 @@ def feed_issue_log(audited: DataFrame, table_name: str, with_detail: bool = True
         exploded = exploded.withColumns(
             {f"_p_{n}_text": double_text(F.col(f"_p_{n}_val")) for n in _PRINTED_NUMBERS[table_name]}
         )
-        columns.append(_DETAILS[table_name]().alias("detail"))
+        detail = _delivery_detail(max_date) if table_name == DELIVERIES.table_name else _DETAILS[table_name]()
+        columns.append(detail.alias("detail"))
     return exploded.select(*columns)
 
 
-def issue_log(audited_feeds: dict[str, DataFrame], with_detail: bool = True) -> DataFrame:
+def issue_log(audited_feeds: dict[str, DataFrame], with_detail: bool = True, max_date: dt.date = MAX_VALID_DATE) -> DataFrame:
     """The issue logs of all audited feeds, as one table (``table_name`` tells the feed)."""
-    logs = [feed_issue_log(df, name, with_detail) for name, df in audited_feeds.items()]
+    logs = [feed_issue_log(df, name, with_detail, max_date) for name, df in audited_feeds.items()]
     return reduce(lambda a, b: a.unionByName(b), logs)
 
 

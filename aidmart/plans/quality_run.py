@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aidmart.functions import MAX_VALID_DATE
 from aidmart.plans import quality
 from aidmart.sources.csv import csv_sink, read_feed_csv
 from aidmart.sources.report_json import quality_report_json
@@ -22,9 +23,9 @@ from aidmart.sources.report_json import quality_report_json
 RUN_ORDER = ["delivery_reports", "beneficiary_updates", "funding_reports"]
 
 
-def feed_report(audited: DataFrame, table_name: str, samples_per_type: int = 3) -> DataFrame:
+def feed_report(audited: DataFrame, table_name: str, samples_per_type: int = 3, max_date: dt.date = MAX_VALID_DATE) -> DataFrame:
     """One report row for an audited feed: counts, score, breakdown map and up to three samples per type."""
-    log = quality.feed_issue_log(audited, table_name)
+    log = quality.feed_issue_log(audited, table_name, max_date=max_date)
     score = quality.feed_score(audited, table_name)
     breakdown = quality.issue_breakdown(log).groupBy("table_name").agg(
         F.map_from_entries(F.collect_list(F.struct("issue_type", "issue_count"))).alias("issue_breakdown")
@@ -53,19 +54,20 @@ def feed_report(audited: DataFrame, table_name: str, samples_per_type: int = 3)
 
 
 def run_quality(
-    spark: SparkSession, feeds: dict[str, DataFrame], out_dir: str, now: dt.datetime | None = None, csv_copies: bool = False
+    spark: SparkSession, feeds: dict[str, DataFrame], out_dir: str, now: dt.datetime | None = None, csv_copies: bool = False,
+    max_date: dt.date = MAX_VALID_DATE,
 ) -> DataFrame:
     """Audit each feed, write annotated copies and the report (JSON document and table); return the report table.
 
     With ``csv_copies`` the annotated feeds are also written as headed CSV under
-    ``out_dir/annotated_csv/<feed>``.
+    ``out_dir/annotated_csv/<feed>``. Delivery dates after ``max_date`` are issues.
     """
     now = now or dt.datetime.now().replace(microsecond=0)
     names = [n for n in RUN_ORDER if n in feeds]
 
     def audit_one(name: str) -> DataFrame:
         annotated_path = f"{out_dir}/annotated/{name}"
-        quality.AUDITS[name](feeds[name], now).write.mode("overwrite").parquet(annotated_path)
+        quality.audit_feed(feeds[name], name, now, max_date).write.mode("overwrite").parquet(annotated_path)
         written = spark.read.parquet(annotated_path)
         if csv_copies:
             csv_sink(written, f"{out_dir}/annotated_csv/{name}")
@@ -74,7 +76,7 @@ def run_quality(
     # The feeds are independent: their audits run as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
         written = list(pool.map(audit_one, names))
-    reports = [feed_report(df, name).withColumn("run_order", F.lit(order)) for order, (name, df) in enumerate(zip(names, written))]
+    reports = [feed_report(df, name, max_date=max_date).withColumn("run_order", F.lit(order)) for order, (name, df) in enumerate(zip(names, written))]
     report = reports[0]
     for part in reports[1:]:
         report = report.unionByName(part)
@@ -94,15 +96,17 @@ def run_quality(
 
 
 def run_quality_on_csv(
-    spark: SparkSession, in_dir: str, out_dir: str, now: dt.datetime | None = None, names: Sequence[str] = tuple(RUN_ORDER)
+    spark: SparkSession, in_dir: str, out_dir: str, now: dt.datetime | None = None, names: Sequence[str] = tuple(RUN_ORDER),
+    max_date: dt.date = MAX_VALID_DATE,
 ) -> DataFrame:
     """Run the quality job on the landed CSV folders ``in_dir/<feed>/`` of all ``names``; an absent folder is an error."""
     feeds = {name: read_feed_csv(spark, f"{in_dir.rstrip('/')}/{name}") for name in names}
-    return run_quality(spark, feeds, out_dir, now, csv_copies=True)
+    return run_quality(spark, feeds, out_dir, now, csv_copies=True, max_date=max_date)
 
 
 def audit_csv_feeds(
-    spark: SparkSession, in_dir: str, out_dir: str, now: dt.datetime | None = None, names: Sequence[str] = tuple(RUN_ORDER)
+    spark: SparkSession, in_dir: str, out_dir: str, now: dt.datetime | None = None, names: Sequence[str] = tuple(RUN_ORDER),
+    max_date: dt.date = MAX_VALID_DATE,
 ) -> DataFrame:
     """Run the quality job on landed CSV folders and return one row per record with its issue codes.
 
@@ -114,7 +118,7 @@ def audit_csv_feeds(
         feed = read_feed_csv(spark, f"{in_dir.rstrip('/')}/{name}")
         lengths = [F.coalesce(F.length(c), F.lit(0)) for c, kind in feed.dtypes if kind == "string" and c != "source_file"]
         feeds[name] = feed.withColumn("characters", reduce(Column.__add__, lengths).cast("bigint"))
-    run_quality(spark, feeds, out_dir, now, csv_copies=True)
+    run_quality(spark, feeds, out_dir, now, csv_copies=True, max_date=max_date)
     lines = [
         spark.read.parquet(f"{out_dir}/annotated/{name}").select(
             F.lit(name).alias("table_name"), "source_file", "line_no",

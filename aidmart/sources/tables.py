@@ -1,6 +1,6 @@
 """The warehouse and feed tables, read from a folder of Parquet tables.
 
-A tables folder holds one ``<name>.parquet`` file or folder per table. Reads are
+A tables folder holds one ``<name>.parquet`` file or folder per table, or the releases of a nightly load. Reads are
 lazy: only the columns and row groups a plan needs are scanned.
 """
 
@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aidmart.sources.releases import RECORDS, latest_release, path_exists
+
 # Dimensions with a fixed, small number of rows (sites, programs, donors).
 DIMENSIONS = ("camps", "aid_programs", "donors")
 # Typed warehouse tables that grow with the operation.
@@ -32,7 +34,11 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table of a tables folder."""
+    """Read one table of a tables folder, or of the newest release where the folder is a store that loads write to."""
+    if path_exists(spark, f"{tables_dir.rstrip('/')}/{RECORDS}"):
+        release = latest_release(spark, tables_dir)
+        if release and name in release.folders:
+            return release.table(spark, name)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
