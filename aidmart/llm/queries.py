@@ -13,10 +13,13 @@ from aidmart.llm.decontamination import find_leaks
 from aidmart.llm.licenses import scan_licenses
 from aidmart.llm.personal_data import find_personal_data, train_span_model
 from aidmart.llm.piece_trie import encode_documents
+from aidmart.llm.prefix_trie import prefix_trie, splice_prefixes, turns_in_order
 from aidmart.llm.quality import grade_documents, train_grades
+from aidmart.llm.spelling import count_words, group_variants
 from aidmart.llm.token_counts import count_tokens
 from aidmart.llm.url_filter import judge_urls
 from aidmart.llm.vector_links import link_vectors
+from aidmart.operators.staging import Staging
 from aidmart.session import scratch_dir
 from aidmart.sources.tables import read_table
 
@@ -95,3 +98,20 @@ def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices in all documents, with the part of the notice that matches and where it stands."""
     return scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def conversation_trie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prefix trie of conversations that share openings.
+
+    Twenty consecutive ids form a family: each conversation takes its first 0 to 3 turns from the family's first one.
+    """
+    staging = Staging(spark, "conversation_trie")
+    turns = turns_in_order(read_table(spark, tables_dir, "conversations"))
+    conv = F.col("conv_id")
+    rebuilt = splice_prefixes(turns, conv - F.pmod(conv, F.lit(20)), F.crc32(conv.cast("string")) % 4, staging)
+    return prefix_trie(rebuilt, staging)
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of all documents grouped by spelling, with a letter dropped here and there so that variants occur."""
+    return group_variants(count_words(read_table(spark, tables_dir, "documents"), least=3, slip_every=97))
