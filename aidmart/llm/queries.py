@@ -11,6 +11,7 @@ from aidmart.llm import ngram_join
 from aidmart.llm import token_files as token_file_format
 from aidmart.llm.decontamination import find_leaks
 from aidmart.llm.licenses import scan_licenses
+from aidmart.llm.main_text import extract_text
 from aidmart.llm.personal_data import find_personal_data, train_span_model
 from aidmart.llm.piece_trie import encode_documents
 from aidmart.llm.prefix_trie import prefix_trie, splice_prefixes, turns_in_order
@@ -115,3 +116,8 @@ def conversation_trie(spark: SparkSession, tables_dir: str) -> DataFrame:
 def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of all documents grouped by spelling, with a letter dropped here and there so that variants occur."""
     return group_variants(count_words(read_table(spark, tables_dir, "documents"), least=3, slip_every=97))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page, without menus, adverts, forms and comments."""
+    return extract_text(read_table(spark, tables_dir, "pages"))
