@@ -271,13 +271,15 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75, staging
     return joined.select("doc_id", "n_shingles", F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
-def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
-    """The rows of ``docs``, with all columns, that name their component in :func:`similar_documents`.
+def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 75, staging: Staging | None = None) -> DataFrame:
+    """One row, the first as read, of each component of :func:`similar_documents`, with all columns.
 
-    Of rows with one ``doc_id`` a single row stays. Rows without an id cannot be named; they stay
-    once for each text.
+    Rows are judged one by one, whatever their ``doc_id``: different texts that share an id, or have
+    none, all stay. So does every row without words, which is similar to nothing.
     """
-    found = similar_documents(docs, size, percent)
-    firsts = found.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(firsts, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    return named.union(docs.where("doc_id is null").dropDuplicates(["text"]))
+    staging = staging or Staging(docs.sparkSession, "keep_one_of_each")
+    # A written copy, so that each row keeps its number in every step.
+    numbered = staging.save(docs.withColumn("row_number_as_read", F.monotonically_increasing_id()), "numbered")
+    found = similar_documents(numbered.select(F.col("row_number_as_read").alias("doc_id"), "text"), size, percent, staging)
+    firsts = found.where("doc_id = component_id").select(F.col("doc_id").alias("row_number_as_read"))
+    return numbered.join(firsts, "row_number_as_read", "left_semi").select(docs.columns)

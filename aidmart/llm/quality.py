@@ -4,8 +4,9 @@ All grades share one set of weights, and ordered thresholds cut the score into g
 P(grade > k) = logistic(score - threshold k). A document gets its expected grade and the
 probability of the top grade, by which documents are selected.
 
-Features are the distinct words of the whole text and their first five bytes, hashed into a
-fixed number of slots, and a few shares that describe the text's shape.
+Features are the words of the whole text and their first five bytes, each hashed into slots of its own
+for occurring once, twice and three times (insults come in numbers, look-alikes alone), and a few shares
+that describe the text's shape.
 """
 
 from __future__ import annotations
@@ -24,7 +25,10 @@ SLOTS = 1 << 18
 STEM_BYTES = 5
 SHAPES = 6
 # Standard errors by which a word's share must differ between grades to get a weight.
-CLEAR = 4.0
+CLEAR = 6.0
+# Slot of a feature that occurs at least so many times: (times, factor, shift).
+REPEATS = ((2, 7, 3), (3, 13, 5))
+RIDGE = 1e-3
 _UPPER = np.zeros(256, bool)
 _UPPER[65:91] = True
 _SIGN = np.zeros(256, bool)
@@ -59,13 +63,19 @@ def _slots(words: Words) -> np.ndarray:
 
 
 def _text_slots(words: Words, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and slot of each distinct feature; with weights, only of those that have one."""
+    """Text number and slot of each distinct feature; with weights, those without any may be left out."""
     slots = _slots(words).astype(np.int64)
     owner = np.tile(np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds)), 2)
     if weights is not None:
-        used = weights[slots] != 0
-        slots, owner = slots[used], owner[used]
-    return np.divmod(np.unique(owner * SLOTS + slots), SLOTS)
+        every = np.arange(SLOTS)
+        used = weights != 0
+        for _, factor, shift in REPEATS:
+            used = used | (weights[(every * factor + shift) % SLOTS] != 0)
+        slots, owner = slots[used[slots]], owner[used[slots]]
+    found, times = np.unique(owner * SLOTS + slots, return_counts=True)
+    owner, slots = np.divmod(found, SLOTS)
+    again = [(owner * SLOTS + (slots * factor + shift) % SLOTS)[times >= least] for least, factor, shift in REPEATS]
+    return np.divmod(np.unique(np.concatenate([found, *again])), SLOTS)
 
 
 @dataclass(frozen=True)
@@ -122,21 +132,26 @@ def train_grades(docs: DataFrame, ratings: DataFrame, per_grade: int = 2500, ste
 
 
 def _telling(owner: np.ndarray, slots: np.ndarray, grades: np.ndarray, top: int, least_docs: int) -> np.ndarray:
-    """Slots in at least ``least_docs`` texts whose share differs clearly between higher and lower grades."""
+    """Slots in at least ``least_docs`` texts whose share differs clearly between one grade and the others."""
     held = np.bincount(slots, minlength=SLOTS)
     share = held / len(grades)
     telling = np.zeros(SLOTS, bool)
-    for cut in range(top):
-        high = grades > cut
-        above = np.bincount(slots[high[owner]], minlength=SLOTS)
-        n_high, n_low = max(1, high.sum()), max(1, (~high).sum())
-        error = np.sqrt(share * (1 - share) * (1 / n_high + 1 / n_low)) + 1e-12
-        telling |= np.abs(above / n_high - (held - above) / n_low) / error >= CLEAR
+    for grade in range(top + 1):
+        own = grades == grade
+        inside = np.bincount(slots[own[owner]], minlength=SLOTS)
+        n_own, n_other = max(1, own.sum()), max(1, (~own).sum())
+        error = np.sqrt(share * (1 - share) * (1 / n_own + 1 / n_other)) + 1e-12
+        telling |= np.abs(inside / n_own - (held - inside) / n_other) / error >= CLEAR
     return telling & (held >= least_docs)
 
 
 def _fit(owner: np.ndarray, slots: np.ndarray, shares: np.ndarray, grades: np.ndarray, top: int, steps: int) -> GradeModel:
-    """Maximum likelihood with a small ridge penalty, by gradient steps scaled per parameter."""
+    """Maximum likelihood with a small ridge penalty, by gradient steps scaled per parameter that shrink to nothing.
+
+    A grade weighs as the square root of its number of texts, so that rare grades are learned too.
+    """
+    weight = (1 / np.sqrt(np.maximum(np.bincount(grades), 1)))[grades]
+    weight /= weight.mean()
     used, column = np.unique(slots, return_inverse=True)
     size, rows = len(used), np.arange(len(grades))
     # Weights, shape weights, the first threshold, and logarithms of the gaps between thresholds.
@@ -149,18 +164,18 @@ def _fit(owner: np.ndarray, slots: np.ndarray, shares: np.ndarray, grades: np.nd
         tails = 1 / (1 + np.exp(-np.clip(score[:, None] - thresholds, -30, 30)))
         above = np.column_stack([np.ones(len(grades)), tails, np.zeros(len(grades))])
         high, low = above[rows, grades], above[rows, grades + 1]
-        slope = 1 - high - low
+        slope = weight * (1 - high - low)
         chance = np.maximum(high - low, 1e-9)
         moved = np.zeros((len(grades), top + 2))
-        moved[rows, grades] -= high * (1 - high) / chance
-        moved[rows, grades + 1] += low * (1 - low) / chance
+        moved[rows, grades] -= weight * high * (1 - high) / chance
+        moved[rows, grades + 1] += weight * low * (1 - low) / chance
         cuts = moved[:, 1:-1].sum(axis=0)
         gradient = np.concatenate([
             np.bincount(column, slope[owner], size), slope @ shares, [cuts.sum()], np.cumsum(cuts[::-1])[::-1][1:] * gaps,
         ]) / len(grades)
-        gradient[:size] -= 1e-4 * values[:size]
+        gradient[:size] -= RIDGE * values[:size]
         mean, spread = 0.9 * mean + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
-        values += 0.2 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-6)
+        values += 0.2 * (1 - step / (steps + 1)) * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-6)
     weights = np.zeros(SLOTS)
     weights[used] = values[:size]
     gaps = np.exp(values[size + SHAPES + 1 :])
