@@ -17,14 +17,13 @@ _WIDE = "decimal(38,0)"
 
 
 def scaled_half_up(num: Column, den: Column, scale: int) -> Column:
-    """round_half_up(num / den, scale) * 10^scale as bigint; NULL when den is 0 or NULL."""
+    """round_half_up(num / den, scale) * 10^scale as decimal(38,0), however large; NULL when den is 0 or NULL."""
     n = num.cast(_WIDE)
     d = den.cast(_WIDE)
     top = F.abs(n) * F.lit(2 * 10**scale).cast(_WIDE) + F.abs(d)
     bottom = F.abs(d) * F.lit(2).cast(_WIDE)
-    quotient = ((top - top % bottom) / bottom).cast("bigint")
-    sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
-    return F.when(d != 0, sign * quotient)
+    quotient = ((top - top % bottom) / bottom).cast(_WIDE)
+    return F.when(d != 0, F.when((n < 0) != (d < 0), -quotient).otherwise(quotient))
 
 
 def half_up_ratio(num: Column, den: Column, scale: int) -> Column:
@@ -34,8 +33,7 @@ def half_up_ratio(num: Column, den: Column, scale: int) -> Column:
 
 def half_up_decimal(num: Column, den: Column, scale: int, precision: int) -> Column:
     """num / den rounded half-up to ``scale`` places, as decimal(precision, scale); NULL if it does not fit."""
-    scaled = scaled_half_up(num, den, scale).cast(_WIDE)
-    return (scaled / F.lit(10**scale).cast(_WIDE)).try_cast(f"decimal({precision},{scale})")
+    return (scaled_half_up(num, den, scale) / F.lit(10**scale).cast(_WIDE)).try_cast(f"decimal({precision},{scale})")
 
 
 def cents(amount: Column) -> Column:

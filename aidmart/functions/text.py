@@ -33,23 +33,18 @@ def raw_text(col: Column) -> Column:
     return F.coalesce(col, F.lit(""))
 
 
-def is_ascii_digits(col: Column) -> Column:
-    """True when the value is one or more ASCII digits and nothing else."""
-    return F.coalesce(col.rlike(r"\A[0-9]+\z"), F.lit(False))
-
-
 def double_text(col: Column) -> Column:
     """Write a double as plain decimal text, with '.0' on whole numbers (1001.0, 2.5).
 
-    Spark prints doubles at or above 1e7, or below 1e-3, in scientific form
-    (1.25E7). Those digits are read back as an exact decimal and printed in plain
-    form, trailing zeros removed; values too large for that stay as Spark prints them.
+    Spark prints doubles at or above 1e7, or below 1e-3, in scientific form (1.25E7). Its digits
+    are moved by the exponent, so every double has one form, however large or small.
     """
     s = col.cast("string")
-
-    def plain(precision_scale: str) -> Column:
-        digits = s.try_cast(precision_scale).cast("string")
-        return F.regexp_replace(F.regexp_replace(digits, "0+$", ""), "[.]$", ".0")
-
-    expanded = F.when(F.abs(col) >= 1, plain("decimal(38,10)")).otherwise(plain("decimal(38,37)"))
-    return F.when(s.contains("E"), F.coalesce(expanded, s)).otherwise(s)
+    power = F.substring_index(s, "E", -1).try_cast("int")
+    digits = F.regexp_replace(F.regexp_replace(F.substring_index(s, "E", 1), "[-.]", ""), "(?<=.)0+$", "")
+    padded = F.concat(digits, F.repeat(F.lit("0"), power + 1 - F.length(digits)))
+    rest = F.substring(padded, power + 2, F.length(padded))
+    large = F.concat(F.left(padded, power + 1), F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    plain = F.concat(F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit("")), F.when(power < 0, small).otherwise(large))
+    return F.when(s.contains("E"), plain).otherwise(s)

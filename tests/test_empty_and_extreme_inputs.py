@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from aidmart.plans import dashboards, history, loading, quality
+from aidmart.functions import double_text
+from aidmart.plans import dashboards, derive, history, loading, quality, reports
 from aidmart.sources.csv import csv_scan_raw
 from aidmart.sources.tables import read_table
 
@@ -47,3 +48,20 @@ def test_far_event_date_adds_one_year_only(spark, tables):
 def test_line_breaks_inside_quotes(spark, tmp_path):
     (tmp_path / "a.csv").write_text('id,note\n1,"two\nlines"\n2,one\n')
     assert [(r.id, r.note) for r in csv_scan_raw(spark, str(tmp_path)).orderBy("ingest_seq").collect()] == [("1", "two\nlines"), ("2", "one")]
+
+
+def test_extreme_rates_end_no_query(spark, tables):
+    # All but a cent of a hundred trillion was never received.
+    funding = read_table(spark, tables, "funding_records").withColumns({
+        "utilised_amount_usd": F.lit("100000000000000.00").cast("decimal(18,2)"), "received_amount_usd": F.lit("0.01").cast("decimal(18,2)")})
+    measures = derive.funding_measures(funding)
+    assert measures.count() == funding.count() and len(measures.collect()) == funding.count()
+    report = reports.funding_utilisation(funding, read_table(spark, tables, "donors"), read_table(spark, tables, "aid_programs"))
+    assert len(report.collect()) == funding.select("donor_sk", "program_sk").distinct().count()
+
+
+def test_numbers_of_any_size_have_one_form(spark):
+    values = [1e29, 1.5e300, 1.7976931348623157e308, 5e-324, 2.5e-8, 1e7, 12345678.9, 1e22, 123456789012345680.0, -1.25e-5, -3e10, 0.001, 0.0]
+    texts = {r.x: r.t for r in spark.createDataFrame([(v,) for v in values], "x double").select("x", double_text(F.col("x")).alias("t")).collect()}
+    assert all(float(t) == x and "E" not in t and "." in t for x, t in texts.items())
+    assert texts[1e29] == "1" + "0" * 29 + ".0" and texts[2.5e-8] == "0.000000025" and texts[12345678.9] == "12345678.9"
