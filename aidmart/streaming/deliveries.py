@@ -6,16 +6,18 @@ Each micro-batch goes through :class:`DeliveryBatchProcessor` (``foreachBatch``)
 * repeats are found against the ids of all earlier batches (a ``seen_ids`` table with
   one folder per batch, periodically compacted into one snapshot) and within the
   batch (first line per id in file order);
-* the batch's outputs (annotated lines, per-day issue tallies, per-day-and-country
-  delivery figures) are each written to a folder named for the batch id.
+* the batch's outputs (annotated lines, per-day issue tallies, the first line of each id
+  with its figures) are each written to a folder named for the batch id.
 
 A batch that Spark replays after a failure overwrites exactly its own folders, and
 the stream's checkpoint records which batches are done, so a stop and restart
 neither loses nor repeats lines. Results are read by combining the batch folders.
 
-Daily figures are kept as exact per-batch partial sums rather than a watermarked
-window aggregation: a watermark would drop lines that land months late, and the
-figures must count every line whatever its arrival order.
+Daily figures count the first line of each id in file order, and lines may land in any order.
+So a batch keeps the first line of each of its ids, without looking at earlier batches, and the
+figures are taken from the first line over all batches: an earlier line that lands late replaces
+the one that counted before. Firsts of older batches are folded into one snapshot from time to
+time. A watermark would drop lines that land months late.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from aidmart.functions import half_up_ratio, parse_date, parse_key, parse_number, raw_text
+from aidmart.functions import MAX_VALID_DATE, half_up_ratio, parse_date, parse_key, parse_number, raw_text
 from aidmart.operators.ordering import file_order
 from aidmart.plans.quality import annotate_deliveries
 
@@ -66,6 +68,7 @@ class DeliveryBatchProcessor:
         outputs: Sequence[str] = OUTPUTS,
         now: dt.datetime | None = None,
         compact_every: int = 20,
+        max_date: dt.date = MAX_VALID_DATE,
     ):
         unknown = set(outputs) - set(OUTPUTS)
         if unknown:
@@ -77,6 +80,7 @@ class DeliveryBatchProcessor:
         self.outputs = tuple(outputs)
         self.now = now or dt.datetime.now().replace(microsecond=0)
         self.compact_every = compact_every
+        self.max_date = max_date
 
     def _path(self, output: str, batch_id: int) -> str:
         return f"{self.out_dir}/{output}/batch_id={batch_id}"
@@ -84,31 +88,34 @@ class DeliveryBatchProcessor:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         keyed = batch.withColumns({"_key": raw_text(F.col("distribution_id")), "_order": file_order("received_at")}).persist()
-        firsts = keyed.groupBy("_key").agg(F.min("_order").alias("_batch_first"))
-        earlier = self._earlier_ids(spark, batch_id)
-        if earlier is not None:
-            firsts = firsts.join(earlier.distinct().withColumn("_seen", F.lit(True)), "_key", "left")
-        else:
-            firsts = firsts.withColumn("_seen", F.lit(None).cast("boolean"))
-        firsts = firsts.persist()
-        marked = keyed.join(firsts, "_key").withColumn(
-            "is_repeat", F.coalesce(F.col("_seen"), F.lit(False)) | (F.col("_order") > F.col("_batch_first"))
-        )
-        annotated = annotate_deliveries(marked.drop("_order", "_batch_first", "_seen"), self.now)
-
-        writes = {"seen_ids": firsts.where(F.col("_seen").isNull()).select("_key")}
-        if "lines" in self.outputs:
-            writes["lines"] = annotated
-        if "tallies" in self.outputs:
-            writes["tallies"] = annotated.groupBy(F.to_date("received_at").alias("received_day")).agg(
-                F.count(F.lit(1)).alias("lines"), F.sum("issue_count").cast("bigint").alias("issues")
-            )
+        writes, firsts = {}, None
         if "kpis" in self.outputs:
-            writes["kpis"] = self._daily_figures(marked)
+            writes["kpis"] = self._first_lines(keyed)
+            self._fold(spark, batch_id)
+        if {"lines", "tallies"} & set(self.outputs):
+            firsts = keyed.groupBy("_key").agg(F.min("_order").alias("_batch_first"))
+            earlier = self._earlier_ids(spark, batch_id)
+            if earlier is not None:
+                firsts = firsts.join(earlier.distinct().withColumn("_seen", F.lit(True)), "_key", "left")
+            else:
+                firsts = firsts.withColumn("_seen", F.lit(None).cast("boolean"))
+            firsts = firsts.persist()
+            marked = keyed.join(firsts, "_key").withColumn(
+                "is_repeat", F.coalesce(F.col("_seen"), F.lit(False)) | (F.col("_order") > F.col("_batch_first"))
+            )
+            annotated = annotate_deliveries(marked.drop("_order", "_batch_first", "_seen"), self.now, self.max_date)
+            writes["seen_ids"] = firsts.where(F.col("_seen").isNull()).select("_key")
+            if "lines" in self.outputs:
+                writes["lines"] = annotated
+            if "tallies" in self.outputs:
+                writes["tallies"] = annotated.groupBy(F.to_date("received_at").alias("received_day")).agg(
+                    F.count(F.lit(1)).alias("lines"), F.sum("issue_count").cast("bigint").alias("issues")
+                )
         # The outputs are independent, so they are written as concurrent jobs.
         with ThreadPoolExecutor(max_workers=len(writes)) as pool:
             list(pool.map(lambda item: item[1].write.mode("overwrite").parquet(self._path(item[0], batch_id)), writes.items()))
-        firsts.unpersist()
+        if firsts is not None:
+            firsts.unpersist()
         keyed.unpersist()
 
     def _earlier_ids(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
@@ -134,27 +141,46 @@ class DeliveryBatchProcessor:
             base = spark.read.parquet(f"{self.out_dir}/seen_compacted/upto={batch_id}")
         return base
 
-    def _daily_figures(self, marked: DataFrame) -> DataFrame:
-        """Per delivery day and country: first lines of their id with a valid date and a known site."""
+    def _first_lines(self, keyed: DataFrame) -> DataFrame:
+        """The first line of each id in the batch, with what it adds to the daily figures.
+
+        A line without a valid date or a known site adds nothing, but still counts as its id's first.
+        """
         cost, _ = parse_number(F.col("total_cost_usd"))
         actual = parse_date(F.col("actual_date"))
         planned = parse_date(F.col("planned_date"))
-        counted = marked.where(~F.col("is_repeat")).select(
-            actual.alias("delivery_day"),
-            parse_key(F.col("location_sk")).alias("location_sk"),
-            cost.alias("cost"),
-            (F.datediff(actual, planned) > F.lit(3)).alias("late"),
-        ).where(F.col("delivery_day").isNotNull())
-        return (
-            counted.join(self.camps.select("location_sk", "country"), "location_sk")
-            .groupBy("delivery_day", "country")
-            .agg(
-                F.count(F.lit(1)).alias("deliveries"),
-                F.sum("cost").alias("spend_usd"),
-                F.count("cost").alias("priced"),
-                F.count_if(F.col("late")).alias("late_deliveries"),
-            )
+        figures = keyed.select(
+            "_key", "_order", actual.alias("delivery_day"), parse_key(F.col("location_sk")).alias("location_sk"),
+            cost.alias("cost"), (F.datediff(actual, planned) > F.lit(3)).alias("late"),
         )
+        sited = figures.join(self.camps.select("location_sk", "country"), "location_sk", "left")
+        return _earliest(sited.select("_key", F.struct("_order", "delivery_day", "country", "cost", "late").alias("first")))
+
+    def _fold(self, spark: SparkSession, batch_id: int) -> None:
+        """Every ``compact_every`` batches, keep the firsts of all earlier batches as one snapshot."""
+        if batch_id > 0 and batch_id % self.compact_every == 0:
+            earlier = first_lines(spark, self.out_dir, batch_id)
+            if earlier is not None:
+                earlier.write.mode("overwrite").parquet(f"{self.out_dir}/kpis_folded/upto={batch_id}")
+
+
+def _earliest(firsts: DataFrame) -> DataFrame:
+    return firsts.groupBy("_key").agg(F.min("first").alias("first"))
+
+
+def first_lines(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame | None:
+    """The first line of each id over all batches (or those before one), from the newest snapshot and what came after it."""
+    out_dir = out_dir.rstrip("/")
+    recent, folded = _read_if_present(spark, f"{out_dir}/kpis"), _read_if_present(spark, f"{out_dir}/kpis_folded")
+    if recent is None:
+        return None
+    if before is not None:
+        recent = recent.where(F.col("batch_id") < before)
+        folded = None if folded is None else folded.where(F.col("upto") < before)
+    newest = folded.agg(F.max("upto")).first()[0] if folded is not None else None
+    if newest is not None:
+        recent = recent.where(F.col("batch_id") >= newest).select("_key", "first").union(folded.where(F.col("upto") == newest).select("_key", "first"))
+    return _earliest(recent)
 
 
 def run_delivery_stream(
@@ -198,10 +224,10 @@ def quality_score_by_day(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def daily_kpis(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Deliveries, spend and late deliveries per delivery day and country, from the per-batch figures written so far."""
-    figures = spark.read.parquet(f"{out_dir.rstrip('/')}/kpis")
-    return figures.groupBy("delivery_day", "country").agg(
-        F.sum("deliveries").cast("bigint").alias("deliveries"),
-        F.when(F.sum("priced") > 0, F.sum("spend_usd")).alias("spend_usd"),
-        F.sum("late_deliveries").cast("bigint").alias("late_deliveries"),
+    """Deliveries, spend and late deliveries per delivery day and country, from all lines landed so far in whatever order."""
+    counted = first_lines(spark, out_dir).select("first.*").where("delivery_day is not null and country is not null")
+    return counted.groupBy("delivery_day", "country").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.sum("cost").alias("spend_usd"),
+        F.count_if(F.col("late")).alias("late_deliveries"),
     )

@@ -122,3 +122,19 @@ def test_alert_stream_resumes_after_a_stop(spark, tmp_path):
     alerts.run_alert_stream(deliveries.landing_stream(spark, landing, df.schema), processor, ckpt).awaitTermination()
     got = alerts.raised_alerts(spark, out).orderBy("received_at").collect()
     assert [r.source_file for r in got] == ["f004.csv", "f020.csv"]
+
+
+def test_daily_figures_do_not_depend_on_landing_order(spark, tmp_path):
+    # Invented lines: the later line of an id lands first, with another day and cost; one first line has no valid date.
+    rows = [line(1, "A", actual="2024-01-05", day=9, qty="99"), line(1, "B", day=8), line(1, "A", actual="2024-01-02", day=1),
+            line(2, "B", actual="never", day=2), line(1, "C", day=3), line(1, "C", day=7)]
+    df = spark.createDataFrame(rows, SCHEMA).withColumn("total_cost_usd", F.concat("line_no", F.dayofmonth("received_at")))
+    camps = spark.createDataFrame([(1, "Sudan")], "location_sk long, country string")
+    results = []
+    for name, days in (("ordered", [1, 2, 3, 7, 8, 9]), ("reversed", [9, 8, 7, 3, 2, 1]), ("mixed", [8, 1, 9, 2, 3, 7])):
+        processor = deliveries.DeliveryBatchProcessor(str(tmp_path / name), camps=camps, outputs=["kpis"], compact_every=2)
+        for k, day in enumerate(days):
+            processor(df.where(F.dayofmonth("received_at") == day), k)
+        processor(df.where(F.dayofmonth("received_at") == days[-1]), len(days) - 1)  # a replay
+        results.append(sorted(map(tuple, deliveries.daily_kpis(spark, str(tmp_path / name)).collect())))
+    assert results[0] == results[1] == results[2] == [(dt.date(2024, 1, 2), "Sudan", 2, 24.0, 0)]
