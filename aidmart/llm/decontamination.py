@@ -4,13 +4,15 @@ The test items are the indexed side and every passage of every document is a que
 score for a passage is the BM25 weight of the terms they share, as a part of the item's full
 weight, so one threshold fits all items; an item longer than a passage is indexed in parts. Three bounds keep nearly all passages from
 being scored: terms that many items hold cannot reach the threshold by themselves; a passage's
-remaining terms have a highest possible score; and so has each block of items.
+remaining terms have a highest possible score; and so has each block of items, whose postings are
+only read when it can reach the threshold. Many items are searched with several indexes, one after the
+other; weights of terms always follow from all items, so that the number of indexes changes nothing.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +29,12 @@ INDEX_ITEMS = 50_000
 _LAST_SENTENCE = re.compile(r"(?s)^(.*[.!?])\s+(\S.*)$")
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers from each start up to its end, one range after the other."""
+    lengths = ends - starts
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
 @dataclass(frozen=True)
 class ItemIndex:
     """Postings of all terms by item, with the highest weight of each term overall and per block of items."""
@@ -36,6 +44,10 @@ class ItemIndex:
     lengths: np.ndarray  # words of the whole item
     terms: np.ndarray  # sorted hashes
     bounds: np.ndarray  # postings of term t: bounds[t] to bounds[t + 1], by item
+    spans: np.ndarray  # blocks of term t: spans[t] to spans[t + 1]
+    blocks: np.ndarray
+    block_weights: np.ndarray  # highest weight of the term in the block
+    postings: np.ndarray  # postings of the term in its block k: postings[k] to postings[k + 1]
     items: np.ndarray
     weights: np.ndarray
     rare_weights: np.ndarray  # highest weight per term, 0 for terms that many items hold
@@ -46,15 +58,11 @@ class ItemIndex:
 
     def scores(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Items that score at least the threshold for a set of terms, and their scores."""
-        lengths = self.bounds[terms + 1] - self.bounds[terms]
-        at = np.repeat(self.bounds[terms] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-        items, weights = self.items[at], self.weights[at]
-        blocks = items // BLOCK_ITEMS
-        group = np.repeat(np.arange(len(terms)), lengths)
-        starts = np.flatnonzero(np.concatenate([[True], (group[1:] != group[:-1]) | (blocks[1:] != blocks[:-1])]))
-        highest = np.bincount(blocks[starts], np.maximum.reduceat(weights, starts))
-        live = highest[blocks] >= self.threshold
-        total = np.bincount(items[live], weights[live], minlength=1)
+        at = _ranges(self.spans[terms], self.spans[terms + 1])
+        highest = np.bincount(self.blocks[at], self.block_weights[at], minlength=1)
+        live = at[highest[self.blocks[at]] >= self.threshold]
+        read = _ranges(self.postings[live], self.postings[live + 1])
+        total = np.bincount(self.items[read], self.weights[read], minlength=1)
         found = np.flatnonzero(total >= self.threshold)
         return found, total[found]
 
@@ -65,24 +73,62 @@ def split_item(text: str) -> tuple[str, str]:
     return (found[1], found[2]) if found else (text, text)
 
 
-def build_index(items: list[tuple[int, str]], threshold: float, k1: float = 1.2, b: float = 0.75) -> ItemIndex:
-    """Index (id, text) pairs; items without words are left out."""
-    entries = []
+def _entries(items: Iterable[tuple[int, str]]) -> list[tuple[int, str, int, str, int]]:
+    """Item id, text, words, part of the text and first entry of each part that is indexed."""
+    entries: list[tuple[int, str, int, str, int]] = []
     for item_id, text in items:
         words, first = (text or "").split(), len(entries)
         for k in range(0, len(words), PASSAGE_WORDS - STEP_WORDS):
             entries.append((item_id, text, len(words), " ".join(words[k : k + PASSAGE_WORDS - STEP_WORDS]), first))
+    return entries
+
+
+def _postings(entries: list[tuple[int, str, int, str, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct terms, then term number, entry and count of each posting, and the entries' lengths."""
     words = split_words(pa.array([e[3] for e in entries], pa.string()))
     lengths = np.diff(words.bounds)
-    owner = np.repeat(np.arange(len(entries)), lengths)
     terms, inverse = np.unique(words.hashes, return_inverse=True)
+    owner = np.repeat(np.arange(len(entries)), lengths)
     pairs, counts = np.unique(inverse * max(1, len(entries)) + owner, return_counts=True)
-    term, item = np.divmod(pairs, max(1, len(entries)))
-    holders = np.bincount(term, minlength=len(terms))
-    rarity = np.log1p((len(entries) - holders + 0.5) / (holders + 0.5))
-    weights = rarity[term] * counts * (k1 + 1) / (counts + k1 * (1 - b + b * lengths[item] / max(1.0, lengths.mean() if len(entries) else 1)))
+    return terms, *np.divmod(pairs, max(1, len(entries))), counts, lengths
+
+
+@dataclass(frozen=True)
+class TermStatistics:
+    """What BM25 needs to know of all items: how many entries hold each term, their number and words."""
+
+    terms: np.ndarray
+    holders: np.ndarray
+    entries: int
+    words: int
+
+    @staticmethod
+    def of(parts: Iterable[list[tuple[int, str]]]) -> TermStatistics:
+        terms, holders, entries, total = np.empty(0, np.uint64), np.empty(0, np.int64), 0, 0
+        for items in parts:
+            found, term, _, _, lengths = _postings(_entries(items))
+            terms, at = np.unique(np.concatenate([terms, found]), return_inverse=True)
+            held = np.concatenate([holders, np.bincount(term, minlength=len(found))])
+            holders = np.bincount(at, held, len(terms)).astype(np.int64)
+            entries, total = entries + len(lengths), total + int(lengths.sum())
+        return TermStatistics(terms, holders, entries, total)
+
+
+def build_index(
+    items: list[tuple[int, str]], threshold: float, statistics: TermStatistics | None = None, k1: float = 1.2, b: float = 0.75
+) -> ItemIndex:
+    """Index (id, text) pairs; items without words are left out. ``statistics`` are those of all items, by default these."""
+    statistics = statistics or TermStatistics.of([items])
+    entries = _entries(items)
+    terms, term, item, counts, lengths = _postings(entries)
+    everywhere = statistics.holders[np.searchsorted(statistics.terms, terms)]
+    rarity = np.log1p((statistics.entries - everywhere + 0.5) / (everywhere + 0.5))
+    weights = rarity[term] * counts * (k1 + 1) / (counts + k1 * (1 - b + b * lengths[item] / max(1.0, statistics.words / max(1, statistics.entries))))
     weights = weights / np.bincount(item, weights, minlength=max(1, len(entries)))[item]
+    holders = np.bincount(term, minlength=len(terms))
     bounds = np.concatenate([[0], np.cumsum(holders)]).astype(np.int64)
+    block = item // BLOCK_ITEMS
+    starts = np.flatnonzero(np.concatenate([[True], (term[1:] != term[:-1]) | (block[1:] != block[:-1])])) if len(term) else np.empty(0, np.int64)
 
     # The most frequent terms that together stay below half the threshold for every item.
     order = np.argsort(-holders, kind="stable")
@@ -97,7 +143,8 @@ def build_index(items: list[tuple[int, str]], threshold: float, k1: float = 1.2,
     questions, answers = (list(shingle_sets(split_words(pa.array([p[k] for p in parts], pa.string())), 3)) for k in (0, 1))
     return ItemIndex(
         np.array([e[0] for e in entries], np.int64), np.array([e[4] for e in entries], np.int64),
-        np.array([e[2] for e in entries], np.int64), terms, bounds, item, weights, np.where(common, 0.0, highest),
+        np.array([e[2] for e in entries], np.int64), terms, bounds, np.searchsorted(starts, bounds), block[starts],
+        np.maximum.reduceat(weights, starts) if len(starts) else weights, np.append(starts, len(term)), item, weights, np.where(common, 0.0, highest),
         threshold / 2, questions, answers, threshold,
     )
 
@@ -162,16 +209,20 @@ def _keep_clean(index: ItemIndex, overlap: float):
     return run
 
 
-def _indexes(items: DataFrame, threshold: float) -> Iterator[ItemIndex]:
+def _indexes(items: DataFrame, threshold: float, index_items: int) -> Iterator[ItemIndex]:
     """Indexes of a bounded number of items each; benchmarks of usual size need one."""
     named = items.select("item_id", "text").where("item_id is not null and text is not null").distinct()
-    parts = -(-named.count() // INDEX_ITEMS) or 1
+    parts = -(-named.count() // index_items) or 1
+
+    def rows(part: int) -> list[tuple[int, str]]:
+        return sorted(map(tuple, named.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).collect()))
+
+    statistics = TermStatistics.of(map(rows, range(parts))) if parts > 1 else None
     for part in range(parts):
-        rows = named.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).collect()
-        yield build_index(sorted(map(tuple, rows)), threshold)
+        yield build_index(rows(part), threshold, statistics)
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overlap: float = 0.6) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overlap: float = 0.6, index_items: int = INDEX_ITEMS) -> DataFrame:
     """``doc_id``, ``item_id``, ``score``, ``question_overlap`` and ``answer_overlap`` per leaked item and document row.
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` ``item_id`` and ``text``; other columns are
@@ -182,15 +233,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overla
     """
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
     source = docs.select("doc_id", "text")
-    found = [source.mapInArrow(_report(index, overlap), schema) for index in _indexes(items, threshold)]
+    found = [source.mapInArrow(_report(index, overlap), schema) for index in _indexes(items, threshold, index_items)]
     leaks = found[0]
     for more in found[1:]:
         leaks = leaks.union(more)
     return leaks
 
 
-def drop_leaked(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overlap: float = 0.6) -> DataFrame:
+def drop_leaked(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overlap: float = 0.6, index_items: int = INDEX_ITEMS) -> DataFrame:
     """The rows of ``docs``, with all columns, whose text holds no item of ``items`` by the rule of :func:`find_leaks`."""
-    for index in _indexes(items, threshold):
+    for index in _indexes(items, threshold, index_items):
         docs = docs.mapInArrow(_keep_clean(index, overlap), docs.schema)
     return docs

@@ -43,13 +43,37 @@ def canonical_url(url: Column) -> Column:
     return F.concat(F.lit("https://"), host, path, query)
 
 
+def resolve_link(link: Column, page: Column) -> Column:
+    """The full URL of a link on a page; NULL for links that lead to no other page (``mailto:``, ``#part``)."""
+    scheme, host = F.regexp_extract(page, "^(.*?)://", 1), F.regexp_extract(page, _PARTS, 1)
+    site = F.concat(scheme, F.lit("://"), host)
+    folder = F.regexp_replace(url_path(page), "[^/]*$", "")
+    path = F.when(link.startswith("/"), link).otherwise(F.concat(F.when(folder == "", F.lit("/")).otherwise(folder), link))
+    # ".." takes one step back, "." none; both only before a query.
+    steps, query = F.split(F.regexp_extract(path, "^([^?#]*)", 1), "/"), F.regexp_extract(path, r"^[^?#]*(.*)$", 1)
+    last = F.element_at(steps, -1)
+    closed = F.when(last.isin(".", ".."), F.concat(steps, F.array(F.lit("")))).otherwise(steps)
+    walked = F.aggregate(
+        F.slice(closed, 2, F.size(closed)), F.array().cast("array<string>"),
+        lambda way, s: F.when(s == ".", way).when(s == "..", F.slice(way, 1, F.greatest(F.size(way) - 1, F.lit(0)))).otherwise(F.concat(way, F.array(s))),
+    )
+    return (
+        F.when(link.rlike("(?i)^[a-z][a-z0-9+.-]*://"), link)
+        .when(link.startswith("//"), F.concat(scheme, F.lit(":"), link))
+        .when((link == "") | link.startswith("#") | link.rlike("(?i)^[a-z][a-z0-9+.-]*:") | (host == ""), F.lit(None))
+        .when(link.startswith("?"), F.concat(site, url_path(page), link))
+        .otherwise(F.concat(site, F.lit("/"), F.array_join(walked, "/"), query))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """``url`` and ``target`` for canonical links and refresh redirects to full URLs in the pages' HTML."""
+    """``url`` and ``target`` for canonical links and refresh redirects in the pages' HTML, relative ones resolved."""
     tags = F.regexp_extract_all("html", F.lit(r"(?i)(<(?:link|meta)\s[^>]*>)"), F.lit(1))
     tag = pages.where("url is not null").select("url", F.explode(tags).alias("tag"))
     aliases = tag.where(F.col("tag").rlike(r"""(?i)\srel\s*=\s*["']?canonical\b|\shttp-equiv\s*=\s*["']?refresh\b"""))
-    found = F.regexp_extract("tag", r"""(?i)(?:href\s*=\s*["']?|url\s*=\s*["']?)([a-z][a-z0-9+.-]*://[^"'\s>]+)""", 1)
-    return aliases.select("url", found.alias("target")).where("target <> ''")
+    found = F.regexp_extract("tag", r"""(?i)\b(?:href|url)\s*=\s*["']?([^"'\s>]+)""", 1)
+    links = aliases.select("url", F.replace(found, F.lit("&amp;"), F.lit("&")).alias("link"))
+    return links.select("url", resolve_link(F.col("link"), F.col("url")).alias("target")).where("target is not null")
 
 
 def _host_rules(hosts: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:

@@ -1,11 +1,14 @@
 """Benchmark leaks: planted items are found, other texts stay. All texts are made up for the test."""
 
+import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from aidmart.llm.decontamination import build_index, drop_leaked, find_leaks
+from aidmart.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +57,11 @@ def test_index_scores_are_those_of_all_items():
             total[index.items[k]] += index.weights[k]
     found, scores = index.scores(query)
     assert found.tolist() == np.flatnonzero(total >= 0.3).tolist() and np.allclose(scores, total[found])
+
+
+def test_several_indexes_find_the_same(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    docs, items = read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark")
+    one, many = (sorted(map(tuple, find_leaks(docs, items, index_items=size).collect())) for size in (50_000, 9))
+    assert [r[:2] for r in one] == [r[:2] for r in many] and one
+    assert np.allclose([r[2:] for r in one], [r[2:] for r in many])
