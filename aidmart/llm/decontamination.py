@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from aidmart.llm.words import by_bytes, shingle_sets, split_words, word_runs
 
 PASSAGE_WORDS, STEP_WORDS = 96, 32
-BLOCK_ITEMS = 64
+BLOCK_ITEMS = 8
 # Items of one index, at most; more items are searched with several indexes, one after the other.
 INDEX_ITEMS = 50_000
+# Rows of numbers that one step of a search holds, about; more passages take more steps.
+PART_ROWS = 1_000_000
 _LAST_SENTENCE = re.compile(r"(?s)^(.*[.!?])\s+(\S.*)$")
 
 
@@ -56,15 +58,30 @@ class ItemIndex:
     answers: list[np.ndarray]
     threshold: float
 
-    def scores(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Items that score at least the threshold for a set of terms, and their scores."""
-        at = _ranges(self.spans[terms], self.spans[terms + 1])
-        highest = np.bincount(self.blocks[at], self.block_weights[at], minlength=1)
-        live = at[highest[self.blocks[at]] >= self.threshold]
-        read = _ranges(self.postings[live], self.postings[live + 1])
-        total = np.bincount(self.items[read], self.weights[read], minlength=1)
-        found = np.flatnonzero(total >= self.threshold)
-        return found, total[found]
+    def search(self, passages: np.ndarray, terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Passages, items and scores of all pairs that reach the threshold, in parts of bounded size.
+
+        The input lists the distinct terms of each passage, by ascending passage.
+        """
+        if not len(terms):
+            return
+        size = int(self.blocks.max()) + 1
+        first = np.concatenate([[True], passages[1:] != passages[:-1]])
+        starts = np.flatnonzero(first)
+        part = np.cumsum(self.spans[terms + 1] - self.spans[terms] + size * first)[starts] // PART_ROWS
+        cuts = [0, *starts[1:][np.diff(part) > 0].tolist(), len(terms)]
+        for a, b in zip(cuts, cuts[1:]):
+            at = _ranges(self.spans[terms[a:b]], self.spans[terms[a:b] + 1])
+            slot = np.repeat(np.cumsum(first[a:b]) - 1, self.spans[terms[a:b] + 1] - self.spans[terms[a:b]]) * size + self.blocks[at]
+            live = np.bincount(slot, self.block_weights[at]) >= self.threshold - 1e-9
+            place = np.cumsum(live) - 1  # of each block that can reach the threshold, among those
+            at, slot = at[live[slot]], slot[live[slot]]
+            read = _ranges(self.postings[at], self.postings[at + 1])
+            row = np.repeat(place[slot], self.postings[at + 1] - self.postings[at]) * BLOCK_ITEMS + self.items[read] % BLOCK_ITEMS
+            total = np.bincount(row, self.weights[read])
+            found = np.flatnonzero(total >= self.threshold)
+            owner, block = np.divmod(np.flatnonzero(live)[found // BLOCK_ITEMS], size)
+            yield passages[a:b][first[a:b]][owner], block * BLOCK_ITEMS + found % BLOCK_ITEMS, total[found]
 
 
 def split_item(text: str) -> tuple[str, str]:
@@ -159,19 +176,27 @@ def find_items(texts: pa.Array, index: ItemIndex, overlap: float) -> Iterator[tu
         return
     words = split_words(texts)
     at = np.minimum(np.searchsorted(index.terms, words.hashes), len(index.terms) - 1)
-    term = np.where(index.terms[at] == words.hashes, at, -1)
-    rare = np.concatenate([[0.0], np.cumsum(np.where(term >= 0, index.rare_weights[at], 0.0))])
+    known = np.flatnonzero(index.terms[at] == words.hashes)
+    term = at[known]
+    rare = np.concatenate([[0.0], np.cumsum(index.rare_weights[term])])
     counts = np.diff(words.bounds)
     passages = np.where(counts > 0, np.maximum(0, -(-(counts - PASSAGE_WORDS) // STEP_WORDS)) + 1, 0)
     owner = np.repeat(np.arange(len(counts)), passages)
     number = np.arange(passages.sum()) - np.repeat(np.cumsum(passages) - passages, passages)
     start = words.bounds[owner] + number * STEP_WORDS
     end = np.minimum(start + PASSAGE_WORDS, words.bounds[owner + 1])
+    low, high = np.searchsorted(known, start), np.searchsorted(known, end)
+    open_ = np.flatnonzero(rare[high] - rare[low] >= index.threshold - index.common_weight - 1e-9)
+    # A term counts where it first stands in its passage: where the same word before it lies outside.
+    order = np.argsort(term, kind="stable")
+    before = np.full(len(term), -1)
+    before[order[1:]] = np.where(term[order[1:]] == term[order[:-1]], order[:-1], -1)
+    word = _ranges(low[open_], high[open_])
+    passage = np.repeat(open_, high[open_] - low[open_])
+    distinct = before[word] < low[passage]
     best: dict[tuple[int, int], tuple[float, float, float]] = {}
-    for k in np.flatnonzero(rare[end] - rare[start] >= index.threshold - index.common_weight - 1e-9).tolist():
-        shared = np.unique(term[start[k] : end[k]])
-        items, scores = index.scores(shared[shared >= 0])
-        for item, score in zip(items.tolist(), scores.tolist()):
+    for ks, items, scores in index.search(passage[distinct], term[word[distinct]]):
+        for k, item, score in zip(ks.tolist(), items.tolist(), scores.tolist()):
             key = (int(owner[k]), int(index.first[item]))
             if key in best and best[key][0] >= score:
                 continue

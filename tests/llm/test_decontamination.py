@@ -55,8 +55,11 @@ def test_index_scores_are_those_of_all_items():
     for t in query.tolist():
         for k in range(index.bounds[t], index.bounds[t + 1]):
             total[index.items[k]] += index.weights[k]
-    found, scores = index.scores(query)
-    assert found.tolist() == np.flatnonzero(total >= 0.3).tolist() and np.allclose(scores, total[found])
+    passages = np.repeat([4, 9], len(query))
+    ((places, found, scores),) = index.search(passages, np.tile(query, 2))
+    wanted = np.flatnonzero(total >= 0.3).tolist()
+    assert places.tolist() == [4] * len(wanted) + [9] * len(wanted)
+    assert found.tolist() == wanted * 2 and np.allclose(scores, total[found])
 
 
 def test_several_indexes_find_the_same(spark, data_root):
