@@ -23,20 +23,28 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from aidmart.llm.word_ids import WordIds
-from aidmart.llm.words import by_bytes, split_words, text_bytes
+from aidmart.llm.words import by_bytes, spaced_units
 
 MARK = "▁"
+# Pairs of pieces whose border is remembered, at most.
+KNOWN_BORDERS = 500_000
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
 
 
 class PieceTrie:
-    """Encoder and decoder for the vocabulary of one model."""
+    """Encoder and decoder for the vocabulary of one model.
+
+    Texts are encoded in parts, each from a space that follows another character. The vocabulary
+    must not hold pieces that reach over such a place.
+    """
 
     def __init__(self, model: bytes):
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [library.id_to_piece(i) for i in range(library.vocab_size())]
         plain = [i for i in range(len(pieces)) if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i))]
         self._ids = {pieces[i]: i for i in plain}
+        if any(MARK in piece.lstrip(MARK) for piece in self._ids):
+            raise ValueError("the model has pieces that join words")
         self._order = {pieces[i]: (-library.get_score(i), i) for i in plain}
         self._bytes = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self._longest = max(map(len, self._ids))
@@ -86,8 +94,10 @@ class PieceTrie:
         """Ids of words with their mark, in the order given; words that share a prefix share its states."""
         found: list[list[int]] = [[]] * len(words)
         last, pieces = "", [""]
+        if len(self._stands) > KNOWN_BORDERS:
+            self._stands.clear()
         for at in sorted(range(len(words)), key=words.__getitem__):
-            word = MARK + words[at]
+            word = MARK + words[at].replace(" ", MARK)
             shared = 0
             for a, b in zip(last, word):
                 if a != b:
@@ -113,20 +123,9 @@ class PieceTrie:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts in order, and where each text starts (plus the end)."""
-        data, offsets = text_bytes(texts)
-        words = split_words(texts, separators=b" ", match_case=True)
-        ids, lengths = self._words.look_up(words)
-        ends = np.concatenate([[0], np.cumsum(lengths)])[words.bounds]
-        # Spaces that do not stand alone between words, and marks in the text itself, join words to longer units.
-        spaces = np.diff(np.concatenate([[0], np.cumsum(data == 32)])[offsets])
-        marks = np.concatenate([[0], np.cumsum(data == 0xE2)])[offsets]
-        joined = (spaces != np.maximum(np.diff(words.bounds) - 1, 0)) | (np.diff(marks) > 0)
-        if not joined.any():
-            return ids, ends
-        parts = [ids[a:b] for a, b in zip(ends, ends[1:])]
-        for k in np.flatnonzero(joined).tolist():
-            parts[k] = self._encode_words([data[offsets[k] : offsets[k + 1]].tobytes().decode().replace(" ", MARK)])[0]
-        return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
+        units = spaced_units(pc.replace_substring(texts, MARK, " "))
+        ids, lengths = self._words.look_up(units)
+        return ids, np.concatenate([[0], np.cumsum(lengths)])[units.bounds]
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """Texts of id sequences; the space that encoding puts before a text is left out."""

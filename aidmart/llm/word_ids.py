@@ -13,11 +13,11 @@ class WordIds:
     """Remembers the token ids of words, found by the words' 64-bit hashes.
 
     ``encode`` turns a list of distinct words into all their ids, one after the other, and the
-    number of ids of each. Beyond ``capacity`` words the memory starts afresh, so a task's
-    memory stays bounded on any corpus.
+    number of ids of each. Beyond ``capacity`` bytes the memory starts afresh, so a task's
+    memory stays bounded on any corpus, also where texts without spaces count as one word each.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], capacity: int = 1_500_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], capacity: int = 64 << 20):
         self._encode, self._capacity = encode, capacity
         self._forget()
 
@@ -37,7 +37,7 @@ class WordIds:
 
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all words in order, and the number of ids of each word."""
-        if len(self._keys) > self._capacity:
+        if sum(a.nbytes for a in (self._keys, self._starts, self._lengths, self._ids)) > self._capacity:
             self._forget()
         keys, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
         new = np.flatnonzero(~np.isin(keys, self._keys, assume_unique=True))

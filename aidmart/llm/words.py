@@ -4,11 +4,13 @@ A word is a run of bytes other than space, tab, line feed, vertical tab, form fe
 carriage return, unless other separators are given; A to Z count as a to z, unless the case
 matters. A word's hash is a polynomial in its bytes,
 read off one running sum over the buffer, so the cost is a few vector operations per
-byte, however many words there are.
+byte, however many words there are. Long words could be made to collide under a polynomial
+modulo a power of two, so they get a BLAKE2 digest instead.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,6 +20,7 @@ import pyarrow.compute as pc
 
 WHITE_SPACE = b" \t\n\v\f\r"
 _BLOCK = 1 << 19
+LONG_WORD = 128
 _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -36,6 +39,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 _EXACT_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 _FOLDED_CODES = _EXACT_CODES.copy()
 _FOLDED_CODES[65:91] = _EXACT_CODES[97:123]
+_FOLDED = bytes(range(256)).lower()
 
 
 def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +95,12 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: n
         a, b = starts[at:stop] - first, ends[at:stop] - first
         hashes[at:stop] = (sums[b] - sums[a]) * inverse[a] + (b - a).astype(np.uint64)
         at = stop
-    return mix(hashes)
+    hashes = mix(hashes)
+    for k in np.flatnonzero(ends - starts >= LONG_WORD).tolist():
+        word = data[starts[k] : ends[k]].tobytes()
+        digest = hashlib.blake2b(word.translate(_FOLDED) if codes is _FOLDED_CODES else word, digest_size=8).digest()
+        hashes[k] = int.from_bytes(digest, "little")
+    return hashes
 
 
 def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, match_case: bool = False) -> Words:
@@ -112,6 +121,20 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, match_case: bo
     return Words(data, starts, ends, np.searchsorted(starts, offsets), hashes)
 
 
+def spaced_units(texts: pa.Array) -> Words:
+    """Parts of every text between lone or first spaces of a run; further spaces of the run begin the next part."""
+    data, offsets = text_bytes(texts)
+    split = data == 32
+    split[1:] &= data[:-1] != 32
+    full = np.diff(offsets) > 0
+    split[offsets[:-1][full]] = False
+    at = np.flatnonzero(split)
+    starts = np.sort(np.concatenate([offsets[:-1][full], at + 1]))
+    ends = np.sort(np.concatenate([at, offsets[1:][full]]))
+    bounds = np.concatenate([[0], np.cumsum(full + np.diff(np.searchsorted(at, offsets)))])
+    return Words(data, starts, ends, bounds, _hash_spans(data, starts, ends, _EXACT_CODES))
+
+
 def shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
     """For each text, the sorted distinct hashes of its ``size``-word shingles.
 

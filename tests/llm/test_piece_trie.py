@@ -37,3 +37,12 @@ def test_documents_and_round_trip(spark, data_root):
     decoded = decode_documents(encode_documents(docs.where("doc_id >= 0"), MODEL), MODEL)
     assert all(r.text == texts[r.doc_id] for r in decoded.collect())
     assert encode_documents(docs.limit(0), MODEL).collect() == []
+
+
+def test_double_spaces_are_encoded_by_words():
+    text = "an  indented   line \n" * 3_000
+    TRIE.encode(pa.array([text]))
+    known = len(TRIE._words._keys)
+    ids, _ = TRIE.encode(pa.array([text + text, " " + text]))
+    assert ids.tolist() == LIBRARY.encode(text + text) + LIBRARY.encode(" " + text)
+    assert len(TRIE._words._keys) <= known + 2
