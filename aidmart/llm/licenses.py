@@ -80,6 +80,19 @@ TEMPLATES = (
     ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0"),
     ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
     ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software."),
+    # Headings of full license texts.
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.0", "GNU Library General Public License Version 2, June 1991"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("GFDL-1.2", "GNU Free Documentation License Version 1.2, November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1 1. Definitions."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
     *_gnu_notices(),
     *_creative_commons_notices(),
 )
@@ -87,7 +100,7 @@ TEMPLATES = (
 # Phrases that tell licenses apart: a template that has one fits only where the text has it too.
 TELLING = (
     "MIT License", "BSD License", "ISC License", "Apache License", "Boost Software License", "Mozilla Public License", "v. 2.0",
-    "Eclipse Public License 2.0", "Eclipse Public License v1.0", "Version 1.0", "Version 1.1", "Version 2.0", "public domain",
+    "Eclipse Public License 2.0", "Eclipse Public License v1.0", "Version 1.0", "Version 1.1", "Version 1.2", "Version 1.3", "Version 2.0", "public domain",
     *(f"GNU {kind} Public License" for _, kind, _ in _GNU),
     *(f"version {version}" for version in ("2", "2.1", "3")),
     *(f"License v{version}" for version in ("2.0", "2.1", "3.0")),

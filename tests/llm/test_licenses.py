@@ -68,3 +68,13 @@ def test_finds_every_exact_notice(spark, data_root):
                 wanted.add((row.doc_id, at, at + len(notice)))
                 at = row.text.find(notice, at + 1)
     assert wanted and wanted <= found
+
+
+def test_full_license_texts_are_known_by_their_headings(spark):
+    texts = [
+        "\n      Apache License\n   Version 2.0, January 2004\n  http://www.apache.org/licenses/\n\n TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION\n\n 1. Definitions.",
+        "      GNU GENERAL PUBLIC LICENSE\n    Version 3, 29 June 2007\n\n Everyone may copy this text.",
+        "   GNU LESSER GENERAL PUBLIC LICENSE\n   Version 2.1, February 1999\n", "Mozilla Public License Version 2.0\n=====\n\n1. Definitions\n---",
+        "Version 2.0, January 2004 of the house rules",
+    ]
+    assert names(spark, texts) == [["Apache-2.0"], ["GPL-3.0"], ["LGPL-2.1"], ["MPL-2.0"], []]
