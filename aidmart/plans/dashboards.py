@@ -57,6 +57,23 @@ def _with_overall_row(rolled: DataFrame, **keys: int | None) -> DataFrame:
     return rolled.unionByName(row).groupBy(*keys).agg(*[F.max(c).alias(c) for c in rolled.columns if c not in keys])
 
 
+def _with_first_rows(rows: DataFrame, person: str, keys: list[str], **grains: int) -> DataFrame:
+    """``rows`` with a flag per grain: 1 on the first row of a person in each group of the grain, else 0.
+
+    A grain is named by the number of leading ``keys`` that form its groups, so the sum of its
+    flag counts distinct people. A NULL person is nobody and is never counted. One sort per
+    person serves all grains; the rows are not repeated for each of them.
+    """
+    previous = F.lag(F.struct(*keys)).over(Window.partitionBy(person).orderBy(*keys))
+
+    def is_first(n_keys: int) -> F.Column:
+        same_group = [F.col("_previous")[k].eqNullSafe(F.col(k)) for k in keys[:n_keys]]
+        repeated = reduce(lambda a, b: a & b, same_group, F.col("_previous").isNotNull())
+        return (F.col(person).isNotNull() & ~repeated).cast("int")
+
+    return rows.withColumn("_previous", previous).withColumns({name: is_first(n) for name, n in grains.items()}).drop("_previous")
+
+
 def executive_kpis(aid: DataFrame, beneficiaries: DataFrame, funding: DataFrame) -> DataFrame:
     """People reached, aid spend and funding received against utilised, per year and overall (year NULL).
 
@@ -118,26 +135,33 @@ def delivery_timeline(aid: DataFrame) -> DataFrame:
 
 def regional_performance(aid: DataFrame, camps: DataFrame, threshold: int = LATE_THRESHOLD_DAYS) -> DataFrame:
     """Spend, reach and late rate rolled up from site to country to region to all (``level`` names the grain)."""
-    deliveries = aid.select(
-        "location_sk", "beneficiary_sk", "total_cost_usd",
-        (delay_days(F.col("actual_date"), F.col("planned_date")) > F.lit(threshold)).alias("late"),
-    ).join(camps.select("location_sk", "camp_name", "country", "region"), "location_sk")
-    # One row per (site, person) first: the roll-up then expands distinct pairs, not every delivery.
-    pairs = deliveries.groupBy("region", "country", "location_sk", "camp_name", "beneficiary_sk").agg(
-        F.sum("total_cost_usd").alias("spend"),
-        F.count_if(F.col("late")).alias("late_n"),
-        F.count(F.lit(1)).alias("rows"),
+    sites = camps.select("location_sk", "camp_name", "country", "region")
+    keys = ["region", "country", "location_sk", "camp_name"]
+    late = delay_days(F.col("actual_date"), F.col("planned_date")) > F.lit(threshold)
+    totals = (
+        aid.groupBy("location_sk")
+        .agg(F.sum("total_cost_usd").alias("spend"), F.count_if(late).alias("late_n"), F.count(F.lit(1)).alias("rows"))
+        .join(sites, "location_sk")
+    )
+    # People are the only large part: one narrow row per (site, person), reduced to counts per site before the roll-up.
+    visits = aid.select("location_sk", "beneficiary_sk").distinct().join(sites, "location_sk")
+    reach = (
+        _with_first_rows(visits, "beneficiary_sk", keys, in_all=0, in_region=1, in_country=2, at_site=4)
+        .groupBy(*keys)
+        .agg(*[F.sum(c).alias(c) for c in ("in_all", "in_region", "in_country", "at_site")])
     )
-    grain = F.grouping_id("region", "country", "location_sk", "camp_name")
-    rolled = pairs.groupingSets(
-        [["region", "country", "location_sk", "camp_name"], ["region", "country"], ["region"], []],
-        "region", "country", "location_sk", "camp_name",
-    ).agg(
-        grain.alias("gid"),
-        F.sum("spend").cast("decimal(28,2)").alias("spend_usd"),
-        F.countDistinct("beneficiary_sk").alias("reach"),
-        F.sum("late_n").alias("late_n"),
-        F.sum("rows").alias("rows"),
+    grain = F.grouping_id(*keys)
+    people = F.when(grain == 0, F.sum("at_site")).when(grain == 3, F.sum("in_country")).when(grain == 7, F.sum("in_region"))
+    rolled = (
+        totals.unionByName(reach, allowMissingColumns=True)
+        .groupingSets([keys, ["region", "country"], ["region"], []], *keys)
+        .agg(
+            grain.alias("gid"),
+            F.sum("spend").cast("decimal(28,2)").alias("spend_usd"),
+            people.otherwise(F.sum("in_all")).alias("reach"),
+            F.sum("late_n").alias("late_n"),
+            F.sum("rows").alias("rows"),
+        )
     )
     rolled = _with_overall_row(rolled, gid=15, region=None, country=None, location_sk=None, camp_name=None)
     rolled = rolled.withColumn("reach", F.coalesce("reach", F.lit(0)))

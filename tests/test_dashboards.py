@@ -1,12 +1,14 @@
 """Dashboard tables against their reference SQL; approximate tables against exact counts."""
 
 import os
+import re
 
 import pytest
 
 from aidmart import jobs
-from aidmart.plans import reference_sql
+from aidmart.plans import dashboards, reference_sql
 from tests.compare import assert_matches_sql, duckdb_rows
+from tests.test_plans import plan_text
 
 DASHBOARDS = [
     "data_freshness",
@@ -30,6 +32,34 @@ def test_dashboard_matches_reference_sql(spark, data_root, name, folder):
     assert_matches_sql(getattr(jobs, name)(spark, tables), tables, reference_sql(name))
 
 
+def repeated_for_each_level(df):
+    """Columns of the rows that a roll-up repeats for each of its levels."""
+    found = re.findall(r"\) Expand.*\nInput \[\d+\]: \[(.*)\]", plan_text(df))
+    assert found
+    return {c.split("#")[0].strip() for columns in found for c in columns.split(",")}
+
+
+def test_regional_reach_counts_each_person_once_per_level(spark):
+    camps = spark.createDataFrame(
+        [(1, "A", "X", "East"), (2, "B", "X", "East"), (2, "B", "X", "East"), (3, "C", "Y", "East"), (4, "D", "Z", None), (5, "E", "X", None)],
+        "location_sk long, camp_name string, country string, region string",
+    )
+    visits = [(1, 7), (1, 7), (2, 7), (3, 7), (4, 7), (5, 7), (2, 8), (4, 9), (4, None), (6, 10)]
+    aid = spark.createDataFrame(visits, "location_sk long, beneficiary_sk long").selectExpr(
+        "*", "1.50BD AS total_cost_usd", "DATE'2024-01-01' AS planned_date", "DATE'2024-01-09' AS actual_date"
+    )
+    board = dashboards.regional_performance(aid, camps)
+    assert {(r.level, r.region, r.country, r.location_sk): (r.reach, float(r.spend_usd)) for r in board.collect()} == {
+        ("site", "East", "X", 1): (1, 3.0), ("site", "East", "X", 2): (2, 6.0), ("site", "East", "Y", 3): (1, 1.5),
+        ("site", None, "Z", 4): (2, 4.5), ("site", None, "X", 5): (1, 1.5),
+        ("country", "East", "X", None): (2, 9.0), ("country", "East", "Y", None): (1, 1.5),
+        ("country", None, "Z", None): (2, 4.5), ("country", None, "X", None): (1, 1.5),
+        ("region", "East", None, None): (2, 10.5), ("region", None, None, None): (2, 6.0),
+        ("all", None, None, None): (3, 16.5),
+    }
+    assert "beneficiary_sk" not in repeated_for_each_level(board)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_approx_camp_reach_within_five_percent(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
