@@ -82,15 +82,20 @@ def executive_kpis(aid: DataFrame, beneficiaries: DataFrame, funding: DataFrame)
     per-year rows are joined NULL-safely on year and roll-up level.
     """
     people = beneficiaries.select("beneficiary_sk", "beneficiary_id")
-    # Spend per (year, person) first, so the roll-up expands distinct pairs rather than deliveries.
+    # Spend per (year, person) first, then per year, so the roll-up sees a few rows whatever the number of people.
     per_person_year = (
         aid.select("beneficiary_sk", "total_cost_usd", F.year("planned_date").alias("year"))
         .join(people, "beneficiary_sk", "left")
         .groupBy("year", "beneficiary_id")
         .agg(F.sum("total_cost_usd").alias("spend"))
     )
-    aid_by_year = per_person_year.rollup("year").agg(
-        F.countDistinct("beneficiary_id").alias("people_reached"),
+    per_year = (
+        _with_first_rows(per_person_year, "beneficiary_id", ["year"], in_all=0, in_year=1)
+        .groupBy("year")
+        .agg(*[F.sum(c).alias(c) for c in ("in_all", "in_year", "spend")])
+    )
+    aid_by_year = per_year.rollup("year").agg(
+        F.when(F.grouping("year") == 1, F.sum("in_all")).otherwise(F.sum("in_year")).alias("people_reached"),
         F.sum("spend").cast("decimal(28,2)").alias("aid_spend_usd"),
         F.grouping("year").alias("overall"),
     )

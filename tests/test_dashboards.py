@@ -60,6 +60,20 @@ def test_regional_reach_counts_each_person_once_per_level(spark):
     assert "beneficiary_sk" not in repeated_for_each_level(board)
 
 
+def test_yearly_reach_counts_each_person_once_per_level(spark):
+    people = spark.createDataFrame([(1, "p"), (2, "p"), (3, "q"), (3, "q")], "beneficiary_sk long, beneficiary_id string")
+    visits = [(1, "2023-05-01"), (2, "2023-06-01"), (2, "2024-01-01"), (3, "2024-01-01"), (3, None), (9, "2022-01-01")]
+    aid = spark.createDataFrame(visits, "beneficiary_sk long, day string").selectExpr(
+        "beneficiary_sk", "CAST(day AS DATE) AS planned_date", "2.00BD AS total_cost_usd"
+    )
+    funding = spark.createDataFrame([], "pledge_date date, received_amount_usd decimal(18,2), utilised_amount_usd decimal(18,2)")
+    board = dashboards.executive_kpis(aid, people, funding)
+    assert {r.year: (r.people_reached, float(r.aid_spend_usd)) for r in board.collect()} == {
+        2022: (0, 2.0), 2023: (1, 4.0), 2024: (2, 6.0), None: (2, 16.0)
+    }
+    assert "beneficiary_id" not in repeated_for_each_level(board)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_approx_camp_reach_within_five_percent(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
